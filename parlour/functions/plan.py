@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,25 +31,21 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
 
 
 def assign_ids(df: DataFrame, order_col: str, start: DataFrame | int,
-               id_col: str = "id", buckets: int = 4096) -> DataFrame:
+               id_col: str = "id", width: int = 1 << 20) -> DataFrame:
     """Give each row a distinct id above ``start``, increasing with ``order_col``.
 
-    ``order_col`` must be unique. Rows are split into ranges of the order
-    value; each range is numbered by a window partitioned on the range, and
-    offset by the row counts of all earlier ranges (a small table with at most
-    ``buckets`` rows, broadcast to the join). No step sees all rows at once.
-    ``start`` is a number or a one-row DataFrame with a column ``start``.
+    ``order_col`` must be a unique long. Rows are split into ranges of
+    ``width`` order values; each range is numbered by a window partitioned on
+    the range, and offset by the row counts of all earlier ranges (a small
+    table, one row per range, broadcast to the join). No step sees all rows
+    at once. ``start`` is a number or a one-row DataFrame whose first column
+    holds the largest id in use.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
-    width = F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(buckets)), F.lit(1))
     if isinstance(start, int):
-        start_df = df.sparkSession.range(1).select(F.lit(start).cast("long").alias("start"))
+        base = F.lit(start).cast("long")
     else:
-        start_df = start.select(F.col("start").cast("long"))
-    params = F.broadcast(bounds.select("lo", width.cast("long").alias("width"))
-                         .crossJoin(start_df))
-    ranged = df.crossJoin(params).withColumn(
-        "_range", F.floor((F.col(order_col) - F.col("lo")) / F.col("width")))
+        base = start.select(F.col(start.columns[0]).cast("long")).scalar()
+    ranged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(width)))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_before", F.coalesce(F.sum("_n").over(
@@ -59,8 +53,8 @@ def assign_ids(df: DataFrame, order_col: str, start: DataFrame | int,
     numbered = ranged.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
     out = numbered.join(F.broadcast(offsets.select("_range", "_before")), "_range") \
-        .withColumn(id_col, F.col("start") + F.col("_before") + F.col("_rank"))
-    return out.drop("_range", "_rank", "_before", "lo", "width", "start")
+        .withColumn(id_col, base + F.col("_before") + F.col("_rank"))
+    return out.drop("_range", "_rank", "_before")
 
 
 def next_id(table: DataFrame, id_col: str = "id") -> DataFrame:
@@ -68,5 +62,3 @@ def next_id(table: DataFrame, id_col: str = "id") -> DataFrame:
     return table.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("start"))
 
 
-def ceil_div(a: int, b: int) -> int:
-    return int(math.ceil(a / b))

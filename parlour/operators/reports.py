@@ -67,6 +67,19 @@ def report_dates(as_of: dt.datetime, date_from: dt.date | None = None,
     return (date_from or year_before(today), date_to or today)
 
 
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Side by side columns of several one-row aggregates, as one row.
+
+    The rows are stacked (each frame fills only its own columns) and folded
+    with one global aggregate, so no join is needed.
+    """
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    columns = [c for frame in frames for c in frame.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])
+
+
 # ---- dashboard ------------------------------------------------------------------
 
 def dashboard_counts(t: Tables, scope: Scope = SUPERADMIN) -> DataFrame:
@@ -81,7 +94,7 @@ def dashboard_counts(t: Tables, scope: Scope = SUPERADMIN) -> DataFrame:
         F.count(F.lit(1)).alias("totalMemorials"))
     staff = t["staff_accounts"].filter(scope.filter(policy="operating_or_null")).agg(
         F.count(F.lit(1)).alias("totalUsers"))
-    return caskets.crossJoin(bookings).crossJoin(memorials).crossJoin(staff)
+    return one_row(caskets, bookings, memorials, staff)
 
 
 def verified_revenue(t: Tables, scope: Scope = SUPERADMIN) -> DataFrame:

@@ -30,19 +30,19 @@ def _norm(value):
     if isinstance(value, decimal.Decimal):
         return value.normalize() if value == value.to_integral() else value.quantize(
             decimal.Decimal(1).scaleb(value.as_tuple().exponent)).normalize()
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return _norm(tuple(value))
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value
 
 
 def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in df.collect()]
+    return [tuple(_norm(v) for v in tuple(row)) for row in df.collect()]
 
 
 def rows_of_sql(con, sql: str) -> list[tuple]:
