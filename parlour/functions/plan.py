@@ -30,31 +30,43 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     return df
 
 
+def rank_within(df: DataFrame, keys: list[str], order_col: str, rank_col: str = "_pos",
+                width: int = 1 << 20) -> DataFrame:
+    """Number rows 1, 2, ... within each ``keys`` group in ``order_col`` order.
+
+    ``order_col`` must be a long, unique within a group. Each group is split
+    into ranges of ``width`` order values: a range is numbered by a window
+    partitioned on (keys, range), so no task holds more than ``width`` rows
+    of one group however large the group is, and then offset by the row
+    counts of the group's earlier ranges (one row per range).
+    """
+    ranged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(width)))
+    counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_range") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = ranged.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order_col)))
+    offsets = offsets.select(*keys, "_range", "_before")
+    joined = numbered.join(small(offsets) if not keys else offsets, [*keys, "_range"])
+    return joined.withColumn(rank_col, F.col("_before") + F.col("_rank")) \
+        .drop("_range", "_rank", "_before")
+
+
 def assign_ids(df: DataFrame, order_col: str, start: DataFrame | int,
                id_col: str = "id", width: int = 1 << 20) -> DataFrame:
     """Give each row a distinct id above ``start``, increasing with ``order_col``.
 
-    ``order_col`` must be a unique long. Rows are split into ranges of
-    ``width`` order values; each range is numbered by a window partitioned on
-    the range, and offset by the row counts of all earlier ranges (a small
-    table, one row per range, broadcast to the join). No step sees all rows
-    at once. ``start`` is a number or a one-row DataFrame whose first column
-    holds the largest id in use.
+    ``order_col`` must be a unique long; numbering is ``rank_within`` with no
+    group key. ``start`` is a number or a one-row DataFrame whose first
+    column holds the largest id in use (read as a scalar subquery).
     """
     if isinstance(start, int):
         base = F.lit(start).cast("long")
     else:
         base = start.select(F.col(start.columns[0]).cast("long")).scalar()
-    ranged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(width)))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_before", F.coalesce(F.sum("_n").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = ranged.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
-    out = numbered.join(F.broadcast(offsets.select("_range", "_before")), "_range") \
-        .withColumn(id_col, base + F.col("_before") + F.col("_rank"))
-    return out.drop("_range", "_rank", "_before")
+    ranked = rank_within(df, [], order_col, "_pos", width)
+    return ranked.withColumn(id_col, base + F.col("_pos")).drop("_pos")
 
 
 def next_id(table: DataFrame, id_col: str = "id") -> DataFrame:

@@ -78,6 +78,9 @@ class Tables(Mapping):
             self._frames[name] = read_table(self.spark, self.location, name, self.check)
         return self._frames[name]
 
+    def __contains__(self, name) -> bool:
+        return name in self._frames or name in ALL_TABLES
+
     def __iter__(self):
         return iter(ALL_TABLES)
 
