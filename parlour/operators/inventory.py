@@ -107,6 +107,26 @@ def _replay_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
                          "_after": pd.array(after, dtype="Int64")})
 
 
+def _chunked(known: DataFrame, hot: DataFrame, chunk_size: int) -> DataFrame:
+    """Requests with their chunk and the chunk's starting stock, for items
+    with more than one chunk of requests (see the module docstring)."""
+    cool = known.join(hot, "casket_id", "left_anti").withColumns(
+        {"_chunk": F.lit(0).cast("bigint"), "_start": F.col("_stock0").cast("bigint")})
+    busy = known.join(hot, "casket_id", "left_semi")
+    busy = rank_within(busy, ["casket_id"], "seq", "_pos") \
+        .withColumn("_chunk", F.floor((F.col("_pos") - 1) / F.lit(chunk_size))).drop("_pos")
+    stock0 = busy.select("casket_id", "_stock0").dropDuplicates(["casket_id"])
+    movable = F.coalesce(F.col("_stock0") > 0, F.lit(False))
+    tables = busy.filter(movable).groupBy("casket_id", "_chunk").applyInPandas(
+        _table_of_chunk, "casket_id bigint, _chunk bigint, _table array<bigint>")
+    starts = tables.join(stock0, "casket_id").groupBy("casket_id").applyInPandas(
+        _compose_item, "casket_id bigint, _chunk bigint, _start bigint")
+    # A stock that cannot move (null or nothing left) is every chunk's start.
+    fixed = busy.filter(~movable).withColumn("_start", F.col("_stock0").cast("bigint"))
+    moving = busy.filter(movable).join(starts, ["casket_id", "_chunk"], "left")
+    return cool.unionByName(moving).unionByName(fixed)
+
+
 def transfer_admission(requests: DataFrame, caskets: DataFrame,
                        operating: Sequence[int] = (1, 2),
                        chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -139,31 +159,17 @@ def transfer_admission(requests: DataFrame, caskets: DataFrame,
 
     known = rows.filter(F.col("_known").isNotNull()) \
         .select("seq", "casket_id", "quantity", "_live", "_stock0")
-    known = rank_within(known, ["casket_id"], "seq", "_pos") \
-        .withColumn("_chunk", F.floor((F.col("_pos") - 1) / F.lit(chunk_size)))
-    chunks = known.groupBy("casket_id").agg(F.max("_chunk").alias("_last"))
-    hot = chunks.filter(F.col("_last") > 0).select("casket_id")
-
-    # Items whose stock can move: tables, composed into each chunk's start.
-    stock0 = known.select("casket_id", "_stock0").dropDuplicates(["casket_id"])
-    movable = F.coalesce(F.col("_stock0") > 0, F.lit(False))
-    hot_rows = known.join(hot, "casket_id", "left_semi")
-    tables = hot_rows.filter(movable).groupBy("casket_id", "_chunk").applyInPandas(
-        _table_of_chunk, "casket_id bigint, _chunk bigint, _table array<bigint>")
-    starts_hot = tables.join(stock0, "casket_id").groupBy("casket_id").applyInPandas(
-        _compose_item, "casket_id bigint, _chunk bigint, _start bigint")
-    # Items in one chunk, or whose stock cannot move: every chunk starts
-    # from the stored stock.
-    starts_fixed = known.join(hot.join(stock0.filter(movable), "casket_id", "left_semi"),
-                              "casket_id", "left_anti") \
-        .select("casket_id", "_chunk", F.col("_stock0").cast("bigint").alias("_start")) \
-        .dropDuplicates(["casket_id", "_chunk"])
-    starts = starts_hot.unionByName(starts_fixed)
-
-    replay_in = known.join(starts, ["casket_id", "_chunk"], "left") \
-        .select("seq", "casket_id", "_chunk", "quantity", "_live", "_start")
-    decided = replay_in.groupBy("casket_id", "_chunk").applyInPandas(
-        _replay_chunk, "seq bigint, _admitted boolean, _after bigint")
+    sizes = known.groupBy("casket_id").agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.filter(F.col("_n") > chunk_size).select("casket_id")
+    if hot.isEmpty():
+        # Every item fits in one chunk: one ordered replay per item.
+        replay_in = known.withColumns({"_chunk": F.lit(0).cast("bigint"),
+                                       "_start": F.col("_stock0").cast("bigint")})
+    else:
+        replay_in = _chunked(known, hot, chunk_size)
+    decided = replay_in.select("seq", "casket_id", "_chunk", "quantity", "_live", "_start") \
+        .groupBy("casket_id", "_chunk").applyInPandas(
+            _replay_chunk, "seq bigint, _admitted boolean, _after bigint")
 
     out = rows.join(decided, "seq", "left")
     reason = F.coalesce(
