@@ -275,6 +275,11 @@ def client_intake(registrations: DataFrame, clients: DataFrame) -> DataFrame:
         *[only_accepted(F.col(c)).alias(c) for c in ("fname", "lname", "phone", "address")])
 
 
+def _optional(df: DataFrame, name: str) -> Column:
+    """A submitted field, or null when the submission form lacks it."""
+    return F.col(name) if name in df.columns else F.lit(None).cast("string")
+
+
 def staff_intake(requests: DataFrame, staff: DataFrame) -> DataFrame:
     """Staff accounts whose username and email must each be free.
 
@@ -320,8 +325,8 @@ def staff_intake(requests: DataFrame, staff: DataFrame) -> DataFrame:
         only_accepted(F.col("username")).alias("username"),
         only_accepted(F.col("email")).alias("email"),
         only_accepted(F.col("fname")).alias("fname"),
-        only_accepted(F.coalesce(F.col("lname"), F.lit(""))).alias("lname"),
-        only_accepted(F.coalesce(F.col("role"), F.lit("staff"))).alias("role"),
+        only_accepted(F.coalesce(_optional(requests, "lname"), F.lit(""))).alias("lname"),
+        only_accepted(F.coalesce(_optional(requests, "role"), F.lit("staff"))).alias("role"),
     )
 
 
