@@ -37,15 +37,19 @@ class Scope:
         return () if self.branch_id is None else (self.branch_id,)
 
     def filter(self, column: str = "branch_id", policy: str = "operating") -> Column:
-        """Row filter for ``column`` under ``policy`` (see module docstring)."""
+        """Row filter for ``column`` under ``policy`` (see module docstring).
+
+        Meant for ``filter``: a null branch fails the comparison, and the
+        plain comparison is pushed down to the Parquet scan.
+        """
         col = F.col(column)
         if not self.is_superadmin:
             if self.branch_id is None:
                 return F.lit(False)
-            return F.coalesce(col == F.lit(self.branch_id), F.lit(False))
+            return col == F.lit(self.branch_id)
         if policy == "all":
             return F.lit(True)
-        within = F.coalesce(col.isin(*self.operating), F.lit(False))
+        within = col.isin(*self.operating)
         if policy == "operating_or_null":
             return within | col.isNull()
         if policy == "operating":

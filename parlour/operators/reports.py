@@ -57,7 +57,8 @@ def report_branches(scope: Scope, branch: int | None = None) -> tuple[int, ...]:
 def _in_branches(branches: Sequence[int], column: str = "branch_id") -> F.Column:
     if not branches:
         return F.lit(False)
-    return F.coalesce(F.col(column).isin(*branches), F.lit(False))
+    # A row filter: a null branch fails it, and the plain IN reaches the scan.
+    return F.col(column).isin(*branches)
 
 
 def report_dates(as_of: dt.datetime, date_from: dt.date | None = None,
