@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from parlour.functions.plan import assign_ids, next_id, small
 from parlour.functions.text import blank, clean_email, empty_to_null, fold
+from parlour.operators.audit import audit_rows
 from parlour.operators.intake import first_failure
 
 Tables = Mapping[str, DataFrame]
@@ -238,14 +239,9 @@ def delete_staff(t: Tables, requests: DataFrame) -> tuple[DataFrame, dict[str, D
     messages_new = t["inventory_messages"].join(
         doomed.select(F.col("id").alias("sender_id")), "sender_id", "left_anti")
     first = judged.filter(F.col("reject_reason").isNull()) \
-        .groupBy("target_id").agg(F.min_by(F.struct("seq", "actor_name", "ip", "ts", "_name"),
-                                           "seq").alias("_d"))
-    audit = first.select(
-        F.lit(None).cast("bigint").alias("branch_id"), F.col("_d.actor_name").alias("user"),
-        F.lit("USER_DELETE").alias("action"),
-        F.format_string("Deleted user: %s", F.col("_d._name")).alias("details"),
-        F.col("_d.ip").alias("ip"), F.col("_d.ts").alias("created_at"),
-        F.col("_d.seq").alias("seq"))
+        .groupBy("target_id").agg(F.min("seq").alias("seq"))
+    deleted = judged.join(first, ["target_id", "seq"], "left_semi")
+    audit = audit_rows(deleted, "USER_DELETE", fields={"username": F.col("_name")})
     result = judged.select("seq", "target_id", "reject_reason")
     return result, {"staff_accounts": staff_new, "inventory_messages": messages_new,
                     "audit_events": audit}

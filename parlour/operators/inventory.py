@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from parlour.functions.plan import assign_ids, next_id, rank_within, small
 from parlour.functions.values import stock_status
+from parlour.operators.audit import audit_rows
 from parlour.operators.intake import first_failure
 
 CHUNK_SIZE = 100_000
@@ -193,12 +194,8 @@ def transfer_ledger(judged: DataFrame) -> DataFrame:
 
 def transfer_audit(judged: DataFrame) -> DataFrame:
     """One global INVENTORY_TRANSFER audit row per admitted request."""
-    details = F.format_string("Transferred %sx %s from branch #%s to #%s", F.col("quantity"),
-                              F.col("item_name"), F.col("from_branch_id"), F.col("to_branch_id"))
-    return judged.filter(F.col("reject_reason").isNull()).select(
-        "seq", F.lit(None).cast("bigint").alias("branch_id"), F.col("actor_name").alias("user"),
-        F.lit("INVENTORY_TRANSFER").alias("action"), details.alias("details"), "ip",
-        F.col("ts").alias("created_at"))
+    return audit_rows(judged.filter(F.col("reject_reason").isNull()), "INVENTORY_TRANSFER",
+                      fields={"name": F.col("item_name")})
 
 
 # Sizes a destination row takes when the copy does not carry them.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlour.functions.plan import next_id
+from parlour.operators import audit as A
 from parlour.operators import changes as C
 from parlour.operators import intake as I
 from parlour.operators import inventory as V
@@ -213,10 +214,8 @@ def run_catalog_intake(spark: SparkSession, tables_dir: str, requests: DataFrame
     snap.append("caskets", items.withColumns({
         "size_length": F.lit(76), "size_width": F.lit(26), "size_height": F.lit(23),
         "image_url": F.lit(None), "created_at": F.lit(AS_OF), "updated_at": F.lit(AS_OF)}))
-    audit = accepted.select(
-        "seq", "branch_id", F.lit(actor_name).alias("user"), F.lit("CASKET_ADD").alias("action"),
-        F.concat(F.lit("Added casket: "), F.col("name")).alias("details"),
-        F.lit(None).cast("string").alias("ip"), F.lit(AS_OF).alias("created_at"))
+    audit = A.audit_rows(accepted, "CASKET_ADD", user=F.lit(actor_name), ip=F.lit(None),
+                         at=F.lit(AS_OF))
     snap.append("audit_log", assign_audit_ids(audit, t["audit_log"]))
     snap.commit()
     return judged.select(*I.CATALOG_RESULT)
@@ -276,17 +275,15 @@ def run_staff_intake(spark: SparkSession, tables_dir: str, requests: DataFrame,
     snap.append("staff_accounts", rows.withColumns({
         "branch_id": F.lit(None), "status": F.lit("active"), "last_login": F.lit(None),
         "created_at": F.lit(AS_OF)}))
-    audit = accepted.select(
-        "seq", F.lit(None).cast("bigint").alias("branch_id"), F.lit(actor_name).alias("user"),
-        F.lit("USER_CREATE").alias("action"),
-        F.format_string("Created user: %s (%s)", F.col("username"), F.col("role")).alias("details"),
-        F.lit(None).cast("string").alias("ip"), F.lit(AS_OF).alias("created_at"))
+    audit = A.audit_rows(accepted, "USER_CREATE", user=F.lit(actor_name), ip=F.lit(None),
+                         at=F.lit(AS_OF), fields={"branch": F.lit("none")})
     snap.append("audit_log", assign_audit_ids(audit, t["audit_log"]))
     snap.commit()
     return judged.select("seq", "reject_reason", "username", "email")
 
 
-def run_cascade_delete(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+def run_cascade_delete(spark: SparkSession, tables_dir: str, keys: DataFrame,
+                       actor_name: str = "system") -> DataFrame:
     """Delete items with their cascades; caskets, inclusions and bookings in one snapshot."""
     t = Tables(spark, tables_dir)
     snap = Snapshot(spark, tables_dir)
@@ -294,6 +291,11 @@ def run_cascade_delete(spark: SparkSession, tables_dir: str, keys: DataFrame) ->
     result = snap.output("cascade_affected", affected)
     for name, frame in tables.items():
         snap.replace(name, frame)
+    deleted = result.filter(F.col("table_name") == "caskets").select(
+        F.col("row_id").alias("seq"), F.col("row_id").alias("id"))
+    snap.append("audit_log", assign_audit_ids(
+        A.audit_rows(deleted, "CASKET_DELETE", user=F.lit(actor_name), ip=F.lit(None),
+                     at=F.lit(AS_OF)), t["audit_log"]))
     snap.commit()
     return result
 
@@ -334,6 +336,10 @@ def run_inclusion_replacement(spark: SparkSession, tables_dir: str,
     result, inclusions = C.replace_inclusions(t, requests)
     result = snap.output("inclusion_replacement", result)
     snap.replace("casket_inclusions", inclusions)
+    applied = result.filter(F.col("applied")).join(
+        requests.select("seq", "ts", *_actor(requests)), "seq").withColumn("id", F.col("casket_id"))
+    snap.append("audit_log", assign_audit_ids(
+        A.audit_rows(applied, "CASKET_INCLUSIONS_UPDATE"), t["audit_log"]))
     snap.commit()
     return result
 
@@ -346,19 +352,53 @@ def run_apply_updates(spark: SparkSession, tables_dir: str,
     snap = Snapshot(spark, tables_dir)
     current: dict[str, DataFrame] = {}
     touched = None
+    audits = []
     for name, changes in change_sets.items():
         spec = C.UPDATE_SPECS[name]
         table = current.get(spec.table, t[spec.table])
         current[spec.table] = C.apply_updates(table, changes, spec)
         keys = C.changed_keys(changes, spec, name)
         touched = keys if touched is None else touched.unionByName(keys)
+        valid = C.judge_updates(changes, spec).filter(F.col("reject_reason").isNull()) \
+            .select("seq", "id", "ts", *[c for c in ("image_url",) if c in changes.columns],
+                    *_actor(changes))
+        if name == "item_edit":
+            audits.append(A.audit_rows(valid, "CASKET_EDIT"))
+        elif name == "item_image":
+            cleared = F.col("image_url").isNull() | (F.col("image_url") == "")
+            audits.append(A.audit_rows(valid.filter(~cleared), "CASKET_PHOTO"))
+            audits.append(A.audit_rows(valid.filter(cleared), "CASKET_PHOTO_REMOVE"))
+        elif name == "branch_contact":
+            audits.append(A.audit_rows(valid, "BRANCH_UPDATE"))
     for name, frame in current.items():
         snap.replace(name, frame)
     result = snap.output("updates_applied", touched)
+    if audits:
+        rows = audits[0]
+        for more in audits[1:]:
+            rows = rows.unionByName(more)
+        # Several specs may share a seq; number the audit rows by (seq, action).
+        position = F.array_position(F.array(*[F.lit(a) for a in A.AUDIT_ACTIONS]), F.col("action"))
+        rows = rows.withColumn("_order", F.col("seq") * F.lit(len(A.AUDIT_ACTIONS)) + position)
+        from parlour.functions.plan import assign_ids
+        snap.append("audit_log", assign_ids(rows.drop("seq").withColumnRenamed("_order", "seq"),
+                                            "seq", next_id(t["audit_log"])))
     snap.commit()
     return result
 
 
+def _actor(changes: DataFrame) -> list:
+    """The acting account's columns of a change set, or placeholders."""
+    cols = []
+    for name, default in (("actor_name", "system"), ("actor_branch_id", None), ("ip", None)):
+        if name in changes.columns:
+            cols.append(F.col(name))
+        else:
+            cols.append(F.lit(default).cast("bigint" if name == "actor_branch_id" else "string")
+                        .alias(name))
+    return cols
+
+
 def run_email_conflicts(spark: SparkSession, tables_dir: str, changes: DataFrame) -> DataFrame:
     t = Tables(spark, tables_dir)
     return L.email_conflicts(changes, t["client_accounts"])
