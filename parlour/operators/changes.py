@@ -21,6 +21,7 @@ from parlour.functions.plan import assign_ids, next_id, small
 from parlour.functions.text import blank, clean_email, empty_to_null, fold
 from parlour.operators.audit import audit_rows
 from parlour.operators.intake import first_failure
+from parlour.sources.schemas import CASCADES
 
 Tables = Mapping[str, DataFrame]
 
@@ -64,15 +65,27 @@ def memorials_with_candles(memorials: DataFrame, totals: DataFrame) -> DataFrame
                            if c == "candles" else F.col(c) for c in memorials.columns])
 
 
+def login_times(audit_log: DataFrame) -> DataFrame:
+    """(identifier, at) of every successful login recorded in the audit trail."""
+    return audit_log.filter((F.col("action") == "LOGIN") & F.col("user").isNotNull()) \
+        .select(F.col("user").alias("identifier"), F.col("created_at").alias("at"))
+
+
+def apply_last_login(accounts: DataFrame, logins: DataFrame, key: str = "username") -> DataFrame:
+    """Accounts with last_login set to the later of the stored value and the
+    latest login whose identifier matches ``key`` (folded); null only if
+    both are missing. Logins are reduced to one row per folded identifier
+    before the join."""
+    latest = logins.groupBy(fold("identifier").alias("_key")).agg(F.max("at").alias("_latest"))
+    joined = accounts.withColumn("_key", fold(key)).join(small(latest), "_key", "left")
+    value = F.greatest(F.col("last_login"), F.col("_latest"))
+    return joined.select(*[value.alias(c) if c == "last_login" else F.col(c)
+                           for c in accounts.columns])
+
+
 def last_login_refresh(staff: DataFrame, audit_log: DataFrame) -> DataFrame:
-    """Staff accounts with last_login set to the later of the stored value and
-    the latest LOGIN entry naming the username (folded)."""
-    logins = audit_log.filter((F.col("action") == "LOGIN") & F.col("user").isNotNull()) \
-        .groupBy(fold("user").alias("_key")).agg(F.max("created_at").alias("_latest"))
-    joined = staff.withColumn("_key", fold("username")).join(small(logins), "_key", "left")
-    latest = F.greatest(F.col("last_login"), F.col("_latest"))
-    return joined.select(*[latest.alias(c) if c == "last_login" else F.col(c)
-                           for c in staff.columns])
+    """Staff accounts with last_login from the audit trail's LOGIN entries."""
+    return apply_last_login(staff, login_times(audit_log), "username")
 
 
 # ---- keyed overwrites ---------------------------------------------------------------------------
@@ -181,40 +194,49 @@ def changed_keys(changes: DataFrame, spec: UpdateSpec, name: str) -> DataFrame:
 
 # ---- deletes -------------------------------------------------------------------------------
 
-def cascade_delete_caskets(t: Tables, keys: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Delete catalog items (``keys`` has id) with the schema's cascade rules:
-    their inclusions and ledger rows are deleted, bookings naming them are
-    unlinked (casket_id set null). Returns the affected-row listing and the
-    new versions of the changed tables. Every cascade child is a leaf, so
-    one pass is enough.
+def cascade_delete(t: Tables, table: str, keys: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete rows of ``table`` (``keys`` has id) and apply the schema's rules
+    (``schemas.CASCADES``) to the children present in ``t``: a 'delete'
+    child goes with its parent, an 'unlink' child keeps its row with the
+    reference set null. Every child is a leaf, so one pass is enough.
+
+    Returns the affected rows (table_name, row_id, action) and the new
+    versions of the changed tables.
     """
     doomed = keys.select("id").distinct()
-    caskets = t["caskets"]
-    gone = caskets.join(doomed, "id", "left_semi")
-    kept = caskets.join(doomed, "id", "left_anti")
-    by_item = doomed.select(F.col("id").alias("casket_id"))
-    incl = t["casket_inclusions"]
-    incl_gone = incl.join(by_item, "casket_id", "left_semi")
-    incl_kept = incl.join(by_item, "casket_id", "left_anti")
-    res = t["reservations"]
-    flagged = res.join(by_item.withColumn("_gone", F.lit(True)), "casket_id", "left")
-    unlinked = flagged.filter(F.col("_gone").isNotNull())
-    res_new = flagged.select(*[
-        F.when(F.col("_gone").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c)
-        if c == "casket_id" else F.col(c) for c in res.columns])
-    affected = gone.select(F.lit("caskets").alias("table_name"), F.col("id").alias("row_id"),
-                           F.lit("deleted").alias("action")) \
-        .unionByName(incl_gone.select(F.lit("casket_inclusions").alias("table_name"),
-                                      F.col("id").alias("row_id"),
-                                      F.lit("deleted").alias("action"))) \
-        .unionByName(unlinked.select(F.lit("reservations").alias("table_name"),
-                                     F.col("id").alias("row_id"),
-                                     F.lit("unlinked").alias("action")))
-    tables = {"caskets": kept, "casket_inclusions": incl_kept, "reservations": res_new}
-    if "inventory_transfers" in t:
-        tables["inventory_transfers"] = t["inventory_transfers"].join(by_item, "casket_id",
-                                                                      "left_anti")
-    return affected, tables
+    parent = t[table]
+    affected = [parent.join(doomed, "id", "left_semi").select(
+        F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
+        F.lit("deleted").alias("action"))]
+    tables = {table: parent.join(doomed, "id", "left_anti")}
+    for child, column, action in CASCADES.get(table, []):
+        if child not in t:
+            continue
+        rows = t[child]
+        gone = doomed.select(F.col("id").alias(column))
+        if action == "delete":
+            hit = rows.join(gone, column, "left_semi")
+            tables[child] = rows.join(gone, column, "left_anti")
+            verb = "deleted"
+        else:
+            flagged = rows.join(gone.withColumn("_gone", F.lit(True)), column, "left")
+            hit = flagged.filter(F.col("_gone").isNotNull())
+            tables[child] = flagged.select(*[
+                F.when(F.col("_gone").isNotNull(), F.lit(None).cast(rows.schema[c].dataType))
+                .otherwise(F.col(c)).alias(c) if c == column else F.col(c)
+                for c in rows.columns])
+            verb = "unlinked"
+        affected.append(hit.select(F.lit(child).alias("table_name"), F.col("id").alias("row_id"),
+                                   F.lit(verb).alias("action")))
+    out = affected[0]
+    for part in affected[1:]:
+        out = out.unionByName(part)
+    return out, tables
+
+
+def cascade_delete_caskets(t: Tables, keys: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete catalog items: inclusions and ledger rows go, bookings are unlinked."""
+    return cascade_delete(t, "caskets", keys)
 
 
 def delete_staff(t: Tables, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -234,10 +256,9 @@ def delete_staff(t: Tables, requests: DataFrame) -> tuple[DataFrame, dict[str, D
     ]
     judged = rows.withColumn("reject_reason", first_failure(rules))
     doomed = judged.filter(F.col("reject_reason").isNull()).select(
-        F.col("target_id").alias("id")).distinct()
-    staff_new = staff.join(doomed, "id", "left_anti")
-    messages_new = t["inventory_messages"].join(
-        doomed.select(F.col("id").alias("sender_id")), "sender_id", "left_anti")
+        F.col("target_id").alias("id"))
+    _, tables = cascade_delete(t, "staff_accounts", doomed)
+    staff_new, messages_new = tables["staff_accounts"], tables["inventory_messages"]
     first = judged.filter(F.col("reject_reason").isNull()) \
         .groupBy("target_id").agg(F.min("seq").alias("seq"))
     deleted = judged.join(first, ["target_id", "seq"], "left_semi")

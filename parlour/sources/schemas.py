@@ -173,3 +173,15 @@ FOREIGN_KEYS: list[tuple[str, str, str]] = [
     ("memorials", "branch_id", "branches"),
     ("audit_log", "branch_id", "branches"),
 ]
+
+# What deleting a parent row does to its children: (child, column, action),
+# action 'delete' (the child goes too) or 'unlink' (the column is set null).
+CASCADES: dict[str, list[tuple[str, str, str]]] = {
+    "caskets": [("casket_inclusions", "casket_id", "delete"),
+                ("inventory_transfers", "casket_id", "delete"),
+                ("reservations", "casket_id", "unlink")],
+    "memorials": [("memorial_photos", "memorial_id", "delete"),
+                  ("memorial_tributes", "memorial_id", "delete")],
+    "reservations": [("deceased_records", "reservation_id", "unlink")],
+    "staff_accounts": [("inventory_messages", "sender_id", "delete")],
+}

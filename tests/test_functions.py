@@ -98,3 +98,20 @@ def test_month_arithmetic_clamps_days():
     assert V.months_before(dt.datetime(2024, 8, 31, 10), 6) == dt.datetime(2024, 2, 29, 10)
     assert V.months_before(dt.datetime(2026, 12, 1), 6) == dt.datetime(2026, 6, 1)
     assert V.year_before(dt.date(2024, 2, 29)) == dt.date(2023, 3, 1)
+
+
+def test_load_fails_on_missing_or_retyped_column(spark, tmp_path, small_dir):
+    import pytest
+
+    from parlour.sources.tables import SchemaMismatch, read_table, table_load_check
+
+    good = table_load_check(spark, small_dir, ["branches", "caskets"]).collect()
+    assert {r.table_name for r in good} == {"branches", "caskets"}
+    bad = tmp_path / "tables"
+    branches = spark.read.parquet(f"{small_dir}/branches.parquet")
+    branches.withColumn("id", F.col("id").cast("int")).write.parquet(str(bad / "branches.parquet"))
+    branches.drop("status").write.parquet(str(bad / "caskets.parquet"))
+    with pytest.raises(SchemaMismatch, match="id is int"):
+        read_table(spark, str(bad), "branches")
+    with pytest.raises(SchemaMismatch, match="missing"):
+        read_table(spark, str(bad), "caskets")
