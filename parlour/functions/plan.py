@@ -69,6 +69,15 @@ def assign_ids(df: DataFrame, order_col: str, start: DataFrame | int,
     return ranked.withColumn(id_col, base + F.col("_pos")).drop("_pos")
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` where rows sharing a key are copies of each other
+    (a redelivered request). One aggregate keeps any copy whole; its
+    partial step drops copies before the shuffle."""
+    others = [c for c in df.columns if c != key]
+    kept = df.groupBy(key).agg(F.any_value(F.struct(*others)).alias("_row"))
+    return kept.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
 def next_id(table: DataFrame, id_col: str = "id") -> DataFrame:
     """One-row frame ``start`` = the table's largest id (0 when empty)."""
     return table.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("start"))

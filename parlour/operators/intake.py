@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlour.functions.plan import small
+from parlour.functions.plan import one_per_key, small
 from parlour.functions.text import (
     blank, clean_email, empty_to_null, fold, initials, is_valid_email, is_valid_phone,
     js_trim, parse_age, phone_digits, sanitize_text,
@@ -68,7 +68,7 @@ def booking_intake(requests: DataFrame) -> DataFrame:
     Returns the result columns plus every cleaned reservation field
     (prefixed ``r_``) for ``accepted_reservations``.
     """
-    rows = requests.dropDuplicates(["seq"])
+    rows = one_per_key(requests, "seq")
     judged = rows.withColumn("reject_reason", first_failure(booking_rules()))
     walkin = F.col("payment_method") == "walkin"
     cleaned = {

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlour.functions.plan import assign_ids, next_id, rank_within, small
+from parlour.functions.plan import assign_ids, next_id, one_per_key, rank_within, small
 from parlour.functions.values import stock_status
 from parlour.operators.audit import audit_rows
 from parlour.operators.intake import first_failure
@@ -137,7 +137,7 @@ def transfer_admission(requests: DataFrame, caskets: DataFrame,
     item's stock after the request; null for an unknown item), plus the
     source item's name at the time (``item_name``).
     """
-    rows = requests.dropDuplicates(["seq"])
+    rows = one_per_key(requests, "seq")
     items = small(caskets.select(
         F.col("id").alias("casket_id"), F.col("branch_id").alias("_item_branch"),
         F.col("stock").alias("_stock0"), F.col("name").alias("item_name"),
