@@ -134,3 +134,21 @@ def test_depletion_of_many_bookings_floors_at_zero(spark):
     booked = spark.createDataFrame([(1,)] * 9, "casket_id bigint")
     row = V.stock_depletion(caskets, booked).first()
     assert (row.stock, row.status) == (0, "reserved")
+
+
+def test_admission_property_any_requests_any_chunking(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    request = st.tuples(st.integers(1, 3), st.sampled_from([1, 2]), st.integers(-1, 6))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(request, min_size=1, max_size=25), st.integers(0, 9), st.integers(1, 4))
+    def check(rows, stock, chunk):
+        caskets = caskets_frame(spark, [(1, 1, stock), (2, 2, stock // 2), (3, 1, None)])
+        reqs = [(i + 1, cid, src, 3 - src, q) for i, (cid, src, q) in enumerate(rows)]
+        requests = requests_frame(spark, reqs)
+        want = model(requests.toPandas(), caskets.toPandas())
+        assert admitted(spark, requests, caskets, chunk) == want
+
+    check()
