@@ -62,13 +62,14 @@ def _optional_text(name: str) -> Column:
     return empty_to_null(sanitize_text(name))
 
 
-def booking_intake(requests: DataFrame) -> DataFrame:
+def booking_intake(requests: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Judge and clean booking submissions; one row per distinct ``seq``.
 
     Returns the result columns plus every cleaned reservation field
-    (prefixed ``r_``) for ``accepted_reservations``.
+    (prefixed ``r_``) for ``accepted_reservations``. ``deduplicated`` says
+    copies were already removed (as a stream does with its own state).
     """
-    rows = one_per_key(requests, "seq")
+    rows = requests if deduplicated else one_per_key(requests, "seq")
     judged = rows.withColumn("reject_reason", first_failure(booking_rules()))
     walkin = F.col("payment_method") == "walkin"
     cleaned = {

@@ -70,7 +70,8 @@ def _order(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def booking_movements(bookings: DataFrame) -> DataFrame:
-    judged = I.booking_intake(bookings).filter(
+    """Accepted bookings naming an item (``bookings`` holds one row per seq)."""
+    judged = I.booking_intake(bookings, deduplicated=True).filter(
         F.col("reject_reason").isNull() & F.col("r_casket_id").isNotNull())
     return judged.select(F.col("r_casket_id").alias("casket_id"),
                          F.col("r_created_at").cast("timestamp").alias("ts"),
