@@ -108,7 +108,15 @@ def booking_intake(requests: DataFrame, deduplicated: bool = False) -> DataFrame
     return judged.select(
         "seq", "reject_reason",
         *[only_accepted(v).alias(k) for k, v in cleaned.items()],
-        *[only_accepted(v).alias("r_" + k) for k, v in extra.items()])
+        *[only_accepted(v).alias("r_" + k) for k, v in extra.items()],
+        F.when(F.col("reject_reason").isNotNull(),
+               F.struct(*[c for c in requests.columns if c != "seq"])).alias("submitted"))
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """Rejected submissions as sent, with the rule they failed."""
+    return judged.filter(F.col("reject_reason").isNotNull()).select(
+        "seq", "submitted.*", "reject_reason")
 
 
 def booking_result(judged: DataFrame) -> DataFrame:

@@ -39,9 +39,7 @@ def booking_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     snap = Snapshot(spark, tables_dir)
     judged = snap.output("booking_judged", I.booking_intake(t["booking_requests"]))
-    rejected = judged.filter(F.col("reject_reason").isNotNull()).select("seq", "reject_reason")
-    snap.output("booking_quarantine",
-                t["booking_requests"].dropDuplicates(["seq"]).join(rejected, "seq"))
+    snap.output("booking_quarantine", I.quarantined(judged))
     snap.append("reservations", I.accepted_reservations(judged, next_id(t["reservations"])))
     new_items = judged.filter(F.col("reject_reason").isNull()).select(
         F.col("r_casket_id").alias("casket_id"))
