@@ -18,13 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlour.functions.plan import one_per_key, small
+from parlour.functions.plan import assign_ids, one_per_key, small
 from parlour.functions.text import (
     blank, clean_email, empty_to_null, fold, initials, is_valid_email, is_valid_phone,
     js_trim, parse_age, phone_digits, sanitize_text,
 )
 from parlour.functions.values import compact_json, falsy_to
-from parlour.sources.schemas import MONEY_COLUMNS
+from parlour.sources.schemas import MONEY_COLUMNS, SCHEMAS
 
 
 def first_failure(rules: Sequence[tuple[Column, str]]) -> Column:
@@ -126,9 +126,6 @@ def booking_result(judged: DataFrame) -> DataFrame:
 def accepted_reservations(judged: DataFrame, start_id: DataFrame | int) -> DataFrame:
     """Accepted bookings as reservation rows with ids above ``start_id``,
     pending and awaiting payment verification."""
-    from parlour.functions.plan import assign_ids
-    from parlour.sources.schemas import SCHEMAS
-
     accepted = judged.filter(F.col("reject_reason").isNull())
     renamed = accepted.select(
         "seq", *BOOKING_RESULT[2:],
@@ -360,28 +357,3 @@ def tribute_intake(requests: DataFrame, memorials: DataFrame) -> DataFrame:
         only_accepted(empty_to_null(F.col("photo_url"))).alias("photo_url"),
     )
 
-
-def photo_intake(uploads: DataFrame, memorials: DataFrame) -> DataFrame:
-    """Memorial photo uploads (seq, memorial_id, original_name, mime_type,
-    size_bytes, caption, uploader_name): the file must pass the upload rules
-    and the memorial must exist. Uploader defaults to 'Anonymous'; a blank
-    caption is null."""
-    from parlour.operators.media import media_manifest
-
-    files = media_manifest(uploads.select("seq", "original_name", "mime_type", "size_bytes"),
-                           kind="memorial")
-    pages = memorials.select(F.col("id").alias("memorial_id"), F.lit(True).alias("_exists"))
-    rows = uploads.select("seq", "memorial_id", "caption", "uploader_name") \
-        .join(files.select("seq", F.col("reject_reason").alias("_file_reason"), "url"), "seq") \
-        .join(small(pages), "memorial_id", "left")
-    reason = F.coalesce(F.col("_file_reason"),
-                        F.when(F.col("_exists").isNull(), F.lit("unknown_memorial")))
-    judged = rows.withColumn("reject_reason", reason)
-    return judged.select(
-        "seq", "reject_reason",
-        only_accepted(F.col("memorial_id")).alias("memorial_id"),
-        only_accepted(F.col("url")).alias("photo_url"),
-        only_accepted(empty_to_null(F.col("caption"))).alias("caption"),
-        only_accepted(F.when(blank("uploader_name"), F.lit("Anonymous"))
-                      .otherwise(F.col("uploader_name"))).alias("uploaded_by"),
-    )

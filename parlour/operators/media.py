@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlour.operators.intake import first_failure
+from parlour.functions.plan import small
+from parlour.functions.text import blank, empty_to_null
+from parlour.operators.intake import first_failure, only_accepted
 
 # Accepted declared types: catalog images, and memorial photos (no GIF).
 CATALOG_TYPES = ["image/jpeg", "image/jpg", "image/png", "image/webp", "image/gif"]
@@ -35,6 +37,7 @@ def extension(name: F.Column) -> F.Column:
 
 def media_manifest(files: DataFrame, kind: str = "catalog") -> DataFrame:
     """Accept or refuse uploads; accepted files get a stored name and URL.
+    Other columns of ``files`` are kept.
 
     The stored name is derived from the upload's key (seq), so re-running
     the job names a file the same way.
@@ -49,7 +52,7 @@ def media_manifest(files: DataFrame, kind: str = "catalog") -> DataFrame:
                       extension(F.col("original_name")))
     ok = F.col("reject_reason").isNull()
     return judged.select(
-        "seq", "original_name", "mime_type", "size_bytes", "reject_reason",
+        *files.columns, "reject_reason",
         F.when(ok, stored).alias("stored_name"),
         F.when(ok, F.concat(F.lit(URL_PREFIX[kind]), stored)).alias("url"))
 
@@ -80,3 +83,25 @@ def released_media(deleted_caskets: DataFrame | None = None,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def photo_intake(uploads: DataFrame, memorials: DataFrame) -> DataFrame:
+    """Memorial photo uploads (seq, memorial_id, original_name, mime_type,
+    size_bytes, caption, uploader_name): the file must pass the upload rules
+    and the memorial must exist. Uploader defaults to 'Anonymous'; a blank
+    caption is null."""
+    files = media_manifest(uploads, kind="memorial") \
+        .withColumnRenamed("reject_reason", "_file_reason")
+    pages = memorials.select(F.col("id").alias("memorial_id"), F.lit(True).alias("_exists"))
+    rows = files.join(small(pages), "memorial_id", "left")
+    reason = F.coalesce(F.col("_file_reason"),
+                        F.when(F.col("_exists").isNull(), F.lit("unknown_memorial")))
+    judged = rows.withColumn("reject_reason", reason)
+    return judged.select(
+        "seq", "reject_reason",
+        only_accepted(F.col("memorial_id")).alias("memorial_id"),
+        only_accepted(F.col("url")).alias("photo_url"),
+        only_accepted(empty_to_null(F.col("caption"))).alias("caption"),
+        only_accepted(F.when(blank("uploader_name"), F.lit("Anonymous"))
+                      .otherwise(F.col("uploader_name"))).alias("uploaded_by"),
+    )
