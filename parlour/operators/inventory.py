@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from parlour.functions.plan import assign_ids, next_id, one_per_key, rank_within, small
 from parlour.functions.values import stock_status
 from parlour.operators.audit import audit_rows
+from parlour.session import work_root
 from parlour.operators.intake import first_failure
 
 CHUNK_SIZE = 100_000
@@ -161,7 +162,10 @@ def transfer_admission(requests: DataFrame, caskets: DataFrame,
     known = rows.filter(F.col("_known").isNotNull()) \
         .select("seq", "casket_id", "quantity", "_live", "_stock0")
     sizes = known.groupBy("casket_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.filter(F.col("_n") > chunk_size).select("casket_id")
+    # The hot items (one row each) are written once to the checkpoint folder,
+    # so deciding the plan and running it do not compute them twice.
+    work_root(requests.sparkSession)
+    hot = sizes.filter(F.col("_n") > chunk_size).select("casket_id").checkpoint(eager=True)
     if hot.isEmpty():
         # Every item fits in one chunk: one ordered replay per item.
         replay_in = known.withColumns({"_chunk": F.lit(0).cast("bigint"),
