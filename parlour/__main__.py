@@ -2,9 +2,9 @@
 
 JOB is a job name from ``parlour.plans`` (for example
 ``revenue_by_branch_category``, ``booking_intake`` or ``nightly_refresh``).
-The result is written as Parquet to OUT when given, else shown. Submit
-with ``spark-submit -m parlour`` settings of your cluster; the session's
-``spark.checkpoint.dir`` must name shared storage there.
+The result is written as Parquet to OUT when given, else shown. On a
+cluster, submit this file with spark-submit and the package on the Python
+path; the session's ``spark.checkpoint.dir`` must name shared storage.
 """
 
 from __future__ import annotations
