@@ -21,10 +21,12 @@ item's stored stock, not by its number of requests.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ from parlour.operators.audit import audit_rows
 from parlour.session import work_root
 from parlour.operators.intake import first_failure
 
+# The pandas functions below run in Python workers, which may not have this
+# package installed; ship them (and this module's helpers) by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHUNK_SIZE = 100_000
 
 

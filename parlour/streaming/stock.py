@@ -16,10 +16,12 @@ movements, one group per item.
 
 from __future__ import annotations
 
+import sys
 import os
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,10 @@ from parlour.functions.plan import small
 from parlour.operators import intake as I
 from parlour.sources.schemas import SCHEMAS
 
+# The pandas functions below run in Python workers, which may not have this
+# package installed; ship them (and this module's helpers) by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MOVEMENT = "casket_id bigint, ts timestamp, kind string, seq bigint, quantity int, _stock0 int"
 LEVEL = ("casket_id bigint, stock int, status string, applied bigint, refused bigint, "
          "late bigint")

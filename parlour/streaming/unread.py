@@ -16,10 +16,12 @@ after ``mark_read``.
 
 from __future__ import annotations
 
+import sys
 import os
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,10 @@ from parlour.operators.changes import mark_read
 from parlour.operators.reports import unread_count
 from parlour.sources.schemas import SCHEMAS
 
+# The pandas functions below run in Python workers, which may not have this
+# package installed; ship them (and this module's helpers) by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EVENT = "reader string, branch_id bigint, at timestamp, kind string, stored string"
 COUNT = "reader string, branch_id bigint, unread bigint"
 STATE = "unread array<timestamp>, last_receipt timestamp"
