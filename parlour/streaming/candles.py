@@ -23,19 +23,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parlour.sources.schemas import SCHEMAS
+from parlour.streaming.state import start_with_partitions
 
 REDELIVERY_WINDOW = "10 minutes"
 
 
 def candle_totals_stream(spark: SparkSession, source_dir: str, sink_dir: str,
                          checkpoint_dir: str, max_files_per_batch: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(SCHEMAS["candle_events"])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     events = reader.parquet(source_dir)
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the
-    # wall clock is kept as is.
+    # Watermarks need a zoned timestamp: the wall clock is read in the
+    # session's zone, which moves every arrival alike (a UTC session keeps
+    # it exact across daylight-saving changes too).
     arrivals = events.withColumn("_arrival", F.col("received_at").cast("timestamp"))
     distinct = arrivals.withWatermark("_arrival", REDELIVERY_WINDOW) \
         .dropDuplicatesWithinWatermark(["event_id"])
@@ -49,7 +52,7 @@ def candle_totals_stream(spark: SparkSession, source_dir: str, sink_dir: str,
         .option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def current_counters(spark: SparkSession, sink_dir: str, memorials: DataFrame) -> DataFrame:

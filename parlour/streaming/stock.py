@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from parlour.functions.plan import small
 from parlour.operators import intake as I
 from parlour.sources.schemas import SCHEMAS
+from parlour.streaming.state import start_with_partitions
 
 # The pandas functions below run in Python workers, which may not have this
 # package installed; ship them (and this module's helpers) by value.
@@ -135,7 +136,8 @@ def _stream_step(key, batches: Iterator[pd.DataFrame], state: GroupState):
 def stock_levels_stream(spark: SparkSession, bookings_dir: str, transfers_dir: str,
                         caskets: DataFrame, sink_dir: str, checkpoint_dir: str,
                         max_files_per_batch: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     def read(kind: str, path: str) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS[kind])
         if max_files_per_batch:
@@ -155,7 +157,7 @@ def stock_levels_stream(spark: SparkSession, bookings_dir: str, transfers_dir: s
         .option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def current_levels(spark: SparkSession, sink_dir: str) -> DataFrame:

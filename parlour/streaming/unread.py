@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from parlour.operators.changes import mark_read
 from parlour.operators.reports import unread_count
 from parlour.sources.schemas import SCHEMAS
+from parlour.streaming.state import start_with_partitions
 
 # The pandas functions below run in Python workers, which may not have this
 # package installed; ship them (and this module's helpers) by value.
@@ -94,7 +95,8 @@ def _stream_step(key, batches: Iterator[pd.DataFrame], state: GroupState):
 def unread_counts_stream(spark: SparkSession, messages_dir: str, receipts_dir: str,
                          branches: DataFrame, sink_dir: str, checkpoint_dir: str,
                          max_files_per_batch: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
@@ -114,7 +116,7 @@ def unread_counts_stream(spark: SparkSession, messages_dir: str, receipts_dir: s
         .option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def current_counts(spark: SparkSession, sink_dir: str, branches: DataFrame) -> DataFrame:
