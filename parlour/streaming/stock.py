@@ -8,7 +8,7 @@ Movements are keyed by item and applied in submission order by
 the position (ts, kind, seq) of the last movement applied. A movement
 older than that position arrives too late to be ordered and is counted as
 late, not applied. Within a micro-batch each item's movements are sorted
-first. Items that never move keep no state.
+first. Items that never move keep no state and report their stored level.
 
 ``stock_levels`` is the batch twin: the same fold over a whole table of
 movements, one group per item.
@@ -160,11 +160,25 @@ def stock_levels_stream(spark: SparkSession, bookings_dir: str, transfers_dir: s
     return start_with_partitions(spark, writer, state_partitions)
 
 
-def current_levels(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Latest level per item written by the stream."""
+def current_levels(spark: SparkSession, sink_dir: str, caskets: DataFrame) -> DataFrame:
+    """Every item's current level: the latest written by the stream, or the
+    stored stock and status for items nothing has moved."""
     latest = spark.read.parquet(sink_dir).groupBy("casket_id").agg(
         F.max_by(F.struct("stock", "status", "applied", "refused", "late"), "batch_id").alias("s"))
-    return latest.select("casket_id", "s.stock", "s.status", "s.applied", "s.refused", "s.late")
+    return with_stored_levels(latest.select("casket_id", "s.*"), caskets)
+
+
+def with_stored_levels(levels: DataFrame, caskets: DataFrame) -> DataFrame:
+    stored = caskets.select(F.col("id").alias("casket_id"), F.col("stock").alias("_stock"),
+                            F.col("status").alias("_status"))
+    joined = stored.join(levels, "casket_id", "left")
+    moved = F.col("applied").isNotNull()
+    return joined.select(
+        "casket_id",
+        F.when(moved, F.col("stock")).otherwise(F.col("_stock")).cast("int").alias("stock"),
+        F.when(moved, F.col("status")).otherwise(F.col("_status")).alias("status"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("applied", "refused", "late")])
 
 
 def _batch_fold(rows: pd.DataFrame) -> pd.DataFrame:
@@ -182,5 +196,6 @@ def stock_levels(bookings: DataFrame, transfers: DataFrame, caskets: DataFrame)
     """Batch twin of the stream over whole request tables."""
     moves = booking_movements(bookings.dropDuplicates(["seq"])).unionByName(
         transfer_movements(transfers.dropDuplicates(["seq"]), caskets))
-    return with_initial_stock(moves, caskets).groupBy("casket_id").applyInPandas(
+    levels = with_initial_stock(moves, caskets).groupBy("casket_id").applyInPandas(
         _batch_fold, LEVEL)
+    return with_stored_levels(levels, caskets)

@@ -82,7 +82,7 @@ def test_stock_stream_equals_batch(spark, mid_dir):
     drain_twice(lambda: stock.stock_levels_stream(spark, b, tr, t["caskets"], sink, ckpt, 1),
                 {b: slices(t["booking_requests"], "ts", bounds=bounds),
                  tr: slices(t["transfer_requests"], "ts", bounds=bounds)})
-    streamed = stock.current_levels(spark, sink)
+    streamed = stock.current_levels(spark, sink, t["caskets"])
     assert streamed.agg(F.sum("late")).first()[0] == 0
     batch = stock.stock_levels(t["booking_requests"], t["transfer_requests"], t["caskets"])
     same(streamed, batch)
