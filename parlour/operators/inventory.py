@@ -10,13 +10,13 @@ refuse), so a running sum is not enough. Requests are numbered within
 their item (``rank_within``) and cut into chunks of at most ``chunk_size``.
 An item with one chunk is replayed in one group. For an item with more,
 every chunk first computes, in parallel, its transition table: the stock
-it ends with for every stock it could start with (0 .. the item's stored
-stock). The tables of one item are composed in order, which gives each
+it ends with for every stock it could start with below the chunk's total
+demand (from any higher start every request is admitted). The tables of one item are composed in order, which gives each
 chunk its starting stock, and every chunk then replays its own requests.
 No group ever holds more than one chunk of requests, so an item that takes
 a third of all requests is still spread over many tasks. A transition table
-has one entry per stock level the item could hold, so it is sized by the
-item's stored stock, not by its number of requests.
+has one entry per start below the smaller of the stored stock and the
+chunk's total demand, so it is bounded by the chunk, not by the item.
 """
 
 from __future__ import annotations
@@ -73,16 +73,23 @@ TRANSFER_RESULT = ["seq", "casket_id", "reject_reason", "stock_after"]
 
 
 def _table_of_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Transition table of one chunk: end stock for each start stock 0..S."""
+    """Transition table of one chunk: end stock for each start stock.
+
+    From a start at or above the chunk's total live demand every live
+    request is admitted, so the end is start - demand; the table only needs
+    the starts below that (and never above the stored stock).
+    """
     pdf = pdf.sort_values("seq")
-    top = int(pdf["_stock0"].iloc[0])
+    live = pdf["_live"].to_numpy()
+    quantities = pdf["quantity"].to_numpy()[live].astype(np.int64)
+    demand = int(quantities.sum())
+    top = min(int(pdf["_stock0"].iloc[0]), demand)
     state = np.arange(top + 1, dtype=np.int64)
-    for q, live in zip(pdf["quantity"].to_numpy(), pdf["_live"].to_numpy()):
-        if live:
-            state = np.where(state >= q, state - q, state)
+    for q in quantities:
+        state = np.where(state >= q, state - q, state)
     return pd.DataFrame({"casket_id": [pdf["casket_id"].iloc[0]],
                          "_chunk": [pdf["_chunk"].iloc[0]],
-                         "_table": [state.tolist()]})
+                         "_table": [state.tolist()], "_demand": [demand]})
 
 
 def _compose_item(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -90,9 +97,9 @@ def _compose_item(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("_chunk")
     stock = int(pdf["_stock0"].iloc[0])
     starts = []
-    for table in pdf["_table"]:
+    for table, demand in zip(pdf["_table"], pdf["_demand"]):
         starts.append(stock)
-        stock = int(table[stock])
+        stock = int(table[stock]) if stock < len(table) else stock - int(demand)
     return pd.DataFrame({"casket_id": pdf["casket_id"].to_numpy(),
                          "_chunk": pdf["_chunk"].to_numpy(),
                          "_start": np.asarray(starts, dtype=np.int64)})
@@ -126,7 +133,8 @@ def _chunked(known: DataFrame, hot: DataFrame, chunk_size: int) -> DataFrame:
     stock0 = busy.select("casket_id", "_stock0").dropDuplicates(["casket_id"])
     movable = F.coalesce(F.col("_stock0") > 0, F.lit(False))
     tables = busy.filter(movable).groupBy("casket_id", "_chunk").applyInPandas(
-        _table_of_chunk, "casket_id bigint, _chunk bigint, _table array<bigint>")
+        _table_of_chunk,
+        "casket_id bigint, _chunk bigint, _table array<bigint>, _demand bigint")
     starts = tables.join(stock0, "casket_id").groupBy("casket_id").applyInPandas(
         _compose_item, "casket_id bigint, _chunk bigint, _start bigint")
     # A stock that cannot move (null or nothing left) is every chunk's start.
