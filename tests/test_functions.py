@@ -115,3 +115,20 @@ def test_load_fails_on_missing_or_retyped_column(spark, tmp_path, small_dir):
         read_table(spark, str(bad), "branches")
     with pytest.raises(SchemaMismatch, match="missing"):
         read_table(spark, str(bad), "caskets")
+
+
+def test_scope_policies(spark):
+    from parlour.functions.scope import Scope
+
+    df = one_column(spark, [1, 2, 3, None], "bigint").withColumnRenamed("v", "branch_id")
+
+    def seen(scope, policy):
+        return sorted((r[0] for r in df.filter(scope.filter(policy=policy)).collect()),
+                      key=lambda v: (v is None, v))
+
+    boss = Scope("superadmin", None)
+    assert seen(boss, "operating") == [1, 2]
+    assert seen(boss, "operating_or_null") == [1, 2, None]
+    assert seen(boss, "all") == [1, 2, 3, None]
+    assert seen(Scope("admin", 3), "all") == [3]
+    assert seen(Scope("staff", None), "operating") == []
