@@ -137,3 +137,25 @@ def test_receipts_never_unread(spark):
                                         ("admin", 2, dt.datetime(2026, 9, 1))])
     got = {r.id: r.status for r in C.mark_read(messages, receipts).collect()}
     assert got == {1: "read", 2: "unread", 3: "read", 4: "read", 5: "unread"}
+
+
+def test_memorial_delete_takes_photos_and_tributes(spark, small_dir):
+    t = Tables(spark, small_dir)
+    pages = t["memorials"].orderBy("id").limit(2).collect()
+    gone, kept = pages[0].id, pages[1].id
+    photos = spark.createDataFrame([(1, gone, "/m/1.jpg", None, "Anonymous", TS),
+                                    (2, kept, "/m/2.jpg", None, "Anonymous", TS)],
+                                   "id bigint, memorial_id bigint, photo_url string, caption string, "
+                                   "uploaded_by string, created_at timestamp_ntz")
+    tributes = spark.createDataFrame([(5, gone, "A", None, "m", None, TS)],
+                                     "id bigint, memorial_id bigint, author_name string, "
+                                     "relation string, message string, photo_url string, "
+                                     "created_at timestamp_ntz")
+    keys = spark.createDataFrame([(gone,)], "id bigint")
+    affected, tables = C.cascade_delete(
+        t.with_tables(memorial_photos=photos, memorial_tributes=tributes), "memorials", keys)
+    got = sorted(tuple(r) for r in affected.collect())
+    assert got == [("memorial_photos", 1, "deleted"), ("memorial_tributes", 5, "deleted"),
+                   ("memorials", gone, "deleted")]
+    assert [r.id for r in tables["memorial_photos"].collect()] == [2]
+    assert tables["memorial_tributes"].count() == 0
