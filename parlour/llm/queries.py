@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parlour.llm import language_id, quality_classifier
 from parlour.llm.fingerprints import fingerprint_edits
 from parlour.llm.license_scan import scan_licenses
+from parlour.llm.lm_scoring import score_texts
 from parlour.llm.mixing import mix_sources
 from parlour.llm.ngram_join import ngram_components
 from parlour.llm.packing import pack_documents
@@ -82,3 +83,11 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents linked by 90% common three-word runs."""
     return ngram_components(documents(spark, tables), n=3, percent=90).drop("row")
+
+
+def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Likelihood of every document, learned from six sevenths of them."""
+    docs = documents(spark, tables)
+    held_out = remainder("doc_id", 7) == 2
+    return score_texts(docs, docs.filter(~held_out), tokenizer_path(VOCABULARY),
+                       ["doc_id", held_out.alias("held_out")])

@@ -96,6 +96,10 @@ class Subwords:
     def _plain(self, text: str) -> list[int]:
         return self.full.encode(text, add_special_tokens=False).ids
 
+    def word(self, word: bytes) -> bytes:
+        """Ids of one word, kept for the next time if words stand alone."""
+        return self.words[word] if self.by_word else pack_ids(self._plain(word.decode()))
+
     def ids(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not text:
