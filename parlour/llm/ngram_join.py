@@ -3,12 +3,11 @@
 Documents with the same set are joined by its hash first; what follows sees
 each different set once.
 
-Candidates. A set's tokens are ordered from rare to frequent (by counts in a
-fixed number of hash buckets; any common order gives right results). Two sets
-as alike as asked share a token among the first few of each, so only those are
-indexed. Index lists are cut into blocks by set size; a set meets only the
-lists of its own and the next block. Sets that share a list block form
-families.
+Candidates. Two sets as alike as asked differ in few tokens. The tokens of both
+are dealt by their hash into a few more parts than that, so at least one part
+is the same in both. Index lists hold the sets that agree in a part; they are
+cut into blocks by set size, and a set meets only the lists of its own and the
+next block. Sets that share a list form families.
 
 Answers. A task takes whole small families, or two blocks of a large one, with
 an inverted index that keeps each token's place in its sets. It skips list
@@ -25,14 +24,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlour.llm.columns import stored
 from parlour.llm.components import connected_components
 from parlour.llm.subwords import ship_package
 
-BUCKET_BITS = 20
 SETS_PER_TASK = 2000
 TOKENS_PER_TASK = 4_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -60,49 +58,45 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def _bucket(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.intp)
+def part_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Names of the index lists that a set belongs to. Linked sets share one.
 
-
-def frequent_buckets(docs: DataFrame, n: int) -> np.ndarray:
-    """Counts of hash buckets that are frequent in some task's documents; at
-    most 2**20 numbers, however many documents there are."""
-
-    def count(batches):
-        seen, documents = np.zeros(1 << BUCKET_BITS, "i8"), 0
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                np.add.at(seen, _bucket(shingles(text, n)), 1)
-            documents += len(batch)
-        often = np.flatnonzero(seen > max(16, documents // 500))
-        yield pa.RecordBatch.from_pydict({"bucket": pa.array(often, pa.int64()),
-                                          "n": pa.array(seen[often], pa.int64())})
-
-    found = docs.select("text").mapInArrow(count, "bucket bigint, n bigint") \
-        .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << BUCKET_BITS, "i8")
-    counts[found["bucket"].to_numpy("i8")] = found["n"].to_numpy("i8")
-    return counts
-
-
-def prefix(tokens: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest tokens of a set, of which any linked set's share one."""
-    size = len(tokens)
-    keep = size - -(-size * percent // 100) + 1 if size else 0
-    return tokens[np.lexsort((tokens, counts[_bucket(tokens)]))[:keep]]
+    In a list block of sets under ``most`` tokens, linked sets differ in at most
+    ``apart`` tokens, so of ``apart + 3`` parts three are equal. These may be
+    empty parts only if both sets have three, and then their lists are named too.
+    """
+    if not len(tokens):
+        return np.zeros(0, "u8")
+    step = math.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1e-9
+    block, keys = math.floor(math.log(len(tokens)) / step), []
+    mixed = _scatter(tokens)
+    for b in (block, block + 1):
+        most = math.exp(step * (b + 1))
+        apart = math.floor(2 * most * (100 - percent) / (100 + percent) + 1e-6)
+        part = mixed % np.uint64(apart + 3)
+        order = np.argsort(part)
+        part = part[order]
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        held = part[first]
+        sums = np.add.reduceat(_scatter(mixed[order] + _ODD), first)
+        empty = np.setdiff1d(np.arange(apart + 3, dtype="u8"), held)
+        if len(empty) >= 3:
+            held, sums = np.append(held, empty), np.append(sums, np.zeros(len(empty), "u8"))
+        keys.append(_scatter(sums + _scatter(held * _ODD + np.uint64(b + 1))))
+    return np.concatenate(keys)
 
 
 class Answers:
     """Links between the sets of one task."""
 
-    def __init__(self, sets: list[np.ndarray], counts: np.ndarray, percent: int):
+    def __init__(self, sets: list[np.ndarray], percent: int):
         self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
         joined = np.concatenate(sets)
-        names, token = np.unique(joined, return_inverse=True)
+        names, token, counts = np.unique(joined, return_inverse=True, return_counts=True)
         owner = np.repeat(np.arange(len(sets)), self.sizes)
         # Each set in the common order, rare tokens first; its places follow.
-        order = np.lexsort((joined, counts[_bucket(joined)], owner))
+        order = np.lexsort((joined, counts[token], owner))
         token = token[order]
         ends = np.cumsum(self.sizes)
         self.sets = np.split(token, ends[:-1])
@@ -158,14 +152,14 @@ class Answers:
         return np.flatnonzero(near)
 
 
-def _answer(rows: pd.DataFrame, counts: np.ndarray, percent: int) -> pd.DataFrame:
+def _answer(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Smallest linked group and number of links of every set of a task. If
     the task has two blocks (``side`` 0 and 1), only links across them count."""
     rows = rows.drop_duplicates(["set_id", "side"]).sort_values("set_id", ignore_index=True)
     side, copies = rows["side"].to_numpy(), rows["copies"].to_numpy()
     across = side.min() != side.max()
     group, links = np.arange(len(rows)), np.zeros(len(rows), "i8")
-    answers = Answers([np.asarray(s, "i8").view("u8") for s in rows["tokens"]], counts, percent)
+    answers = Answers([np.asarray(s, "i8").view("u8") for s in rows["tokens"]], percent)
     for x, linked in answers.links():
         if across:
             linked = linked[side[linked] != side[x]]
@@ -194,37 +188,42 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90, text: str =
     ship_package(docs.sparkSession)
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     keyed = own.withColumn("row", F.xxhash64("doc_id", "text"))
-    counts = frequent_buckets(own, n)
 
-    def index(batches):
+    def name(batches):
         for batch in batches:
             sets = [shingles(t, n) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "row": batch["row"],
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
-                "first": pa.array([prefix(s, counts, percent).view("i8") for s in sets],
-                                  pa.list_(pa.int64()))})
+                "set_id": pa.array([_set_id(s) for s in sets], pa.int64())})
 
     seen = stored(keyed.mapInArrow(
-        index, "doc_id bigint, row bigint, n_shingles bigint, set_id bigint, first array<bigint>"),
-        "ngram-join")
+        name, "doc_id bigint, row bigint, n_shingles bigint, set_id bigint"), "ngram-join")
     sets = seen.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("low_id"), F.min("row").alias("row"), F.max("n_shingles").alias("n"),
         F.count(F.lit(1)).alias("copies"))
 
-    # Index lists, cut by size: two sets that may link share a block. Lists of
-    # one set are dropped; each other list ties its sets to its smallest.
-    step = math.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1e-9
-    block = F.floor(F.log(F.col("n_shingles")) / F.lit(step))
-    entries = seen.filter("n_shingles > 0").select("set_id", F.explode("first").alias("token"),
-                                                   block.alias("b")) \
-        .select("set_id", F.explode(F.array(F.xxhash64("token", "b"),
-                                            F.xxhash64("token", F.col("b") + 1))).alias("list"))
-    lists = entries.groupBy("list").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")) \
-        .filter("low < high").select(F.col("list").alias("l"), "low")
-    ties = entries.join(lists, F.col("list") == F.col("l")).filter("set_id <> low") \
-        .select(F.col("set_id").alias("a"), F.col("low").alias("b")).distinct()
+    def index(batches):
+        indexed: set[int] = set()  # copies of a set are indexed once by a task
+        for batch in batches:
+            ids, lists = [], []
+            for text in batch["text"].to_pylist():
+                tokens = shingles(text, n)
+                number = _set_id(tokens)
+                if number not in indexed:
+                    indexed.add(number)
+                    lists.append(part_keys(tokens, percent))
+                    ids.append(np.full(len(lists[-1]), number, "i8"))
+            if ids:
+                yield pa.RecordBatch.from_pydict({
+                    "set_id": pa.array(np.concatenate(ids)),
+                    "list": pa.array(np.concatenate(lists).view("i8"))})
+
+    # Each list ties its sets to its smallest.
+    entries = own.select("text").mapInArrow(index, "set_id bigint, list bigint")
+    ties = entries.select(F.col("set_id").alias("a"),
+                          F.min("set_id").over(Window.partitionBy("list")).alias("b")) \
+        .filter("a <> b").distinct()
     families = connected_components(ties)
 
     # Tasks: small families together, large ones as pairs of blocks.
@@ -260,7 +259,7 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90, text: str =
     answers = stored(
         contents.select("set_id", "copies", "tokens", F.explode("tasks").alias("t"))
         .select("t.task", "t.side", "set_id", "copies", "tokens").groupBy("task")
-        .applyInPandas(lambda rows: _answer(rows, counts, percent),
+        .applyInPandas(lambda rows: _answer(rows, percent),
                        "set_id bigint, near bigint, links bigint"), "ngram-join")
     linked = connected_components(answers.filter("set_id <> near")
                                   .select(F.col("set_id").alias("a"), F.col("near").alias("b")))
@@ -274,7 +273,7 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90, text: str =
     classes = placed.join(lowest, F.col("root") == F.col("c_root")) \
         .select(F.col("set_id").alias("s_set"), "component_id", "n_links")
     # Wordless texts share a set but no link; the rest find their set's class.
-    return seen.drop("first").filter("n_shingles > 0") \
+    return seen.filter("n_shingles > 0") \
         .join(classes, F.col("set_id") == F.col("s_set")) \
         .select("doc_id", "row", "n_shingles", "component_id", "n_links") \
         .union(seen.filter("n_shingles = 0").select(

@@ -69,9 +69,22 @@ def test_answers_are_derived_exactly():
     sets = [np.unique(np.append(rng.choice(base, 190, replace=False),
                                 rng.integers(0, 2**63, rng.integers(0, 9)).astype("u8")))
             for _ in range(40)]
-    counts = np.zeros(1 << ngram_join.BUCKET_BITS, "i8")
-    found = {int(x): set(y.tolist()) for x, y in ngram_join.Answers(sets, counts, 90).links()}
+    found = {int(x): set(y.tolist()) for x, y in ngram_join.Answers(sets, 90).links()}
     for i, a in enumerate(sets):
         want = {j for j, b in enumerate(sets) if j != i and 100 * len(np.intersect1d(a, b))
                 >= 90 * len(np.union1d(a, b))}
         assert found.get(i, set()) == want
+
+
+@pytest.mark.parametrize("percent", [80, 90, 100])
+def test_linked_sets_share_an_index_list(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 3, 5, 9, 10, 19, 20, 40, 200]:
+        for _ in range(60):
+            a = np.unique(rng.integers(0, 2**63, size).astype("u8"))
+            drop, add = rng.integers(0, 1 + size // 4, 2)
+            b = np.unique(np.append(a[drop:], rng.integers(0, 2**63, add).astype("u8")))
+            if len(b) and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+                shared = np.intersect1d(ngram_join.part_keys(a, percent),
+                                        ngram_join.part_keys(b, percent))
+                assert len(shared)
