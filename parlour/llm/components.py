@@ -1,4 +1,4 @@
-"""Connected components of a stored edge table."""
+"""Connected components of an edge table."""
 
 from __future__ import annotations
 
@@ -9,24 +9,31 @@ from parlour.llm.columns import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(``node``, ``root``) for every node of ``edges`` (``a``, ``b``, longs);
-    the root is the smallest node of the component.
+    """(``node``, ``root``) for every node of ``edges`` (``a``, ``b``, longs).
 
-    Each round gives a node the smallest root among its neighbours and then
-    that root's own root, so long chains shorten by half; rounds are written to
-    shared storage and end when nothing changes.
+    All nodes of a component have the same root, one of its nodes. Each round
+    merges every node into the smallest of its neighbours and itself and keeps
+    the edges between what remains, each once. Nodes should be hashes: then a
+    round leaves a fraction of the nodes, whatever the shape of the graph.
+    Rounds are written to shared storage.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "components")
-    roots = stored(both.groupBy(F.col("a").alias("node"))
-                   .agg(F.least(F.col("a"), F.min("b")).alias("root")), "components")
-    while True:
-        near = both.join(roots, F.col("b") == F.col("node")).groupBy("a") \
-            .agg(F.min("root").alias("near"))
-        lower = roots.join(near, F.col("node") == F.col("a")) \
-            .select("node", F.col("root").alias("old"), F.least("root", "near").alias("up"))
-        jump = roots.select(F.col("node").alias("via"), F.col("root").alias("far"))
-        after = stored(lower.join(jump, F.col("up") == F.col("via"))
-                       .select("node", "old", F.least("up", "far").alias("root")), "components")
-        roots = after.select("node", "root")
-        if after.filter("root <> old").isEmpty():
-            return roots
+    left = stored(edges.select("a", "b").filter("a <> b").distinct(), "components")
+    merged = []
+    while not left.isEmpty():
+        near = left.union(left.select("b", "a")).groupBy(F.col("a").alias("node")) \
+            .agg(F.least(F.col("a"), F.min("b")).alias("root"))
+        merged.append(stored(near, "components"))
+        ends = [merged[-1].select(F.col("node").alias(f"n_{x}"), F.col("root").alias(f"r_{x}"))
+                for x in "ab"]
+        left = stored(
+            left.join(ends[0], F.col("a") == F.col("n_a")).join(ends[1], F.col("b") == F.col("n_b"))
+            .select(F.least("r_a", "r_b").alias("a"), F.greatest("r_a", "r_b").alias("b"))
+            .filter("a <> b").distinct(), "components")
+    if not merged:
+        return left.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = merged.pop()
+    while merged:
+        later = roots.select(F.col("node").alias("via"), F.col("root").alias("far"))
+        roots = merged.pop().join(later, F.col("root") == F.col("via"), "left") \
+            .select("node", F.coalesce("far", "root").alias("root"))
+    return roots

@@ -33,6 +33,7 @@ from parlour.llm.subwords import ship_package
 
 SETS_PER_TASK = 2000
 TOKENS_PER_TASK = 4_000_000
+SIEVE_BITS = 1 << 26
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -152,6 +153,23 @@ class Answers:
         return np.flatnonzero(near)
 
 
+def _sieve(member: DataFrame) -> np.ndarray:
+    """A bit set of fixed size (8 MB) in which every member's ``row`` is marked.
+    What it lets through is joined to the members in full."""
+    bit = F.pmod("row", F.lit(SIEVE_BITS))
+    marked = member.select((bit / 64).cast("long").alias("at"), (bit % 64).cast("int").alias("k")) \
+        .groupBy("at").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("k")))
+                           .alias("bits")).toPandas()
+    bits = np.zeros(SIEVE_BITS // 64, "u8")
+    bits[marked["at"].to_numpy("i8")] = marked["bits"].to_numpy("i8").view("u8")
+    return bits
+
+
+def _may_hold(sieve: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    bit = rows % SIEVE_BITS
+    return sieve[bit // 64] >> (bit % 64).astype("u8") & np.uint64(1) == 1
+
+
 def _answer(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Smallest linked group and number of links of every set of a task. If
     the task has two blocks (``side`` 0 and 1), only links across them count."""
@@ -185,7 +203,8 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90, text: str =
     are larger than all others. An empty table gives an empty result; other
     columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     keyed = own.withColumn("row", F.xxhash64("doc_id", "text"))
 
@@ -245,17 +264,18 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90, text: str =
         F.col("row").alias("m_row"), "set_id", "copies",
         F.when(F.col("blocks").isNull(), alone).otherwise(pair).alias("tasks"))
 
+    sieve = spark.sparkContext.broadcast(_sieve(member))
+
     def tokens(batches):
         for batch in batches:
-            found = [shingles(t, n).view("i8") for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({
-                "set_id": batch["set_id"], "copies": batch["copies"], "tasks": batch["tasks"],
-                "tokens": pa.array(found, pa.list_(pa.int64()))})
-
-    task_type = "array<struct<task:bigint,side:int>>"
-    contents = keyed.join(dealt, F.col("row") == F.col("m_row")) \
-        .select("set_id", "copies", "tasks", "text") \
-        .mapInArrow(tokens, f"set_id bigint, copies bigint, tasks {task_type}, tokens array<bigint>")
+            rows = batch["row"].to_numpy()
+            at = np.flatnonzero(_may_hold(sieve.value, rows))
+            found = [shingles(t, n).view("i8") for t in batch["text"].take(pa.array(at)).to_pylist()]
+            yield pa.RecordBatch.from_pydict({"row": pa.array(rows[at]),
+                                              "tokens": pa.array(found, pa.list_(pa.int64()))})
+
+    contents = keyed.select("row", "text").mapInArrow(tokens, "row bigint, tokens array<bigint>") \
+        .join(dealt, F.col("row") == F.col("m_row"))
     answers = stored(
         contents.select("set_id", "copies", "tokens", F.explode("tasks").alias("t"))
         .select("t.task", "t.side", "set_id", "copies", "tokens").groupBy("task")
