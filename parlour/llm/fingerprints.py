@@ -86,7 +86,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def with_next(rows: DataFrame, order: str, tie: str, values: list[str]) -> DataFrame:
     """Each row with the ``values`` (never null) of the row that follows it in
-    descending ``order`` (a long; nulls last, equal values by ``tie``), as
+    descending ``order`` (a long; nulls last, equal values by ``tie``, never null), as
     ``next_...``; the first row follows the last.
 
     The ids are cut into ranges of about 2000 rows, each sorted by one task;
@@ -96,9 +96,10 @@ def with_next(rows: DataFrame, order: str, tie: str, values: list[str]) -> DataF
     width = max(1.0, (high - low + 1) * ROWS_PER_RANGE / n) if n and low is not None else 1.0
     spread = F.pmod(F.col(tie), F.lit(max(1, n // ROWS_PER_RANGE)))
     range_of = F.coalesce(F.floor(F.col(order) / F.lit(width)), spread - F.lit(1 << 62))
-    ranged = rows.withColumn("_range", range_of)
+    # All branches below read one exchange: same filter, same window input.
+    ranged = rows.withColumn("_range", range_of).filter(F.col("_range").isNotNull())
     inside = Window.partitionBy("_range").orderBy(F.col(order).desc_nulls_last(), tie)
-    seen = ranged.select("*", F.row_number().over(inside).alias("_at"),
+    seen = ranged.select("*", F.lag(tie).over(inside).isNull().alias("_first"),
                          *[F.lead(v).over(inside).alias(f"next_{v}") for v in values])
     kept = [*rows.columns, *[f"next_{v}" for v in values]]
     open_end = F.col(f"next_{values[0]}").isNull()
@@ -107,7 +108,7 @@ def with_next(rows: DataFrame, order: str, tie: str, values: list[str]) -> DataF
     down = Window.orderBy(F.col("_range").desc())
     follows = ranges.select(F.col("_range").alias("f_range"), F.coalesce(
         F.lead("_range").over(down), F.first("_range").over(down)).alias("f_next"))
-    firsts = seen.filter("_at = 1").select(F.col("_range").alias("n_range"),
+    firsts = seen.filter("_first").select(F.col("_range").alias("n_range"),
                                            *[F.col(v).alias(f"n_{v}") for v in values])
     ends = seen.filter(open_end).drop(*[f"next_{v}" for v in values]) \
         .join(follows, F.col("_range") == F.col("f_range")) \

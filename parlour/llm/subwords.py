@@ -18,7 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 CACHED_WORDS = 500_000
-_LETTERS = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
+# Small letters up to U+00FF, then marks other than the apostrophe.
+_LETTERS = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
 _TRIED = ("The river, 12 stones (or so)!", "internationalization of  a\tb\nit's zzqxv...", "ÀB c'est")
 
 
@@ -74,6 +75,13 @@ def pack_ids(ids) -> bytes:
     return b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies spell the small letters above U+007F."""
+    from tokenizers.pre_tokenizers import ByteLevel
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    return {c: spell(chr(c))[0][0] for c in range(0xDF, 0x100)}
+
+
 class Subwords:
     """Encodes texts with one vocabulary file of the tokenizers library,
     without added special tokens, truncation or padding."""
@@ -88,8 +96,13 @@ class Subwords:
         plain = self._plain
         self.by_word = all(plain(t) == [i for w in t.split() for i in plain(w)] for t in _TRIED)
         self.any_case = all(plain(t) == plain(t.lower()) for t in _TRIED)
-        letters = self.full.model.tokenize
-        words = ["the", "internationalization", "zzqxv"]
+        spelled = _byte_letters()
+        piece = self.full.model.tokenize
+
+        def letters(word: str):
+            return piece(word if word.isascii() else word.translate(spelled))
+
+        words = ["the", "internationalization", "zzqxv", "über", "élève", "ßàíñ"]
         same = all(plain(w + "!") == [t.id for t in letters(w)] + plain("!") for w in words)
         self.words = _WordIds(plain, letters if same else None)
 
