@@ -89,7 +89,8 @@ def decode_features(c: Column | str, null_as_empty: bool = False) -> Column:
 
 
 # JSON text with white space removed outside string literals.
-_JSON_TOKENS = r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+'
+# Possessive, so a long string takes no stack.
+_JSON_TOKENS = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\n\r]++'
 
 
 def compact_json(c: Column | str, default: str = "[]") -> Column:

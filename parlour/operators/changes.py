@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from parlour.functions.plan import assign_ids, next_id, small
 from parlour.functions.text import blank, clean_email, empty_to_null, fold
 from parlour.operators.audit import audit_rows
-from parlour.operators.intake import first_failure
+from parlour.operators.intake import first_claims, first_failure
 from parlour.sources.schemas import CASCADES
 
 Tables = Mapping[str, DataFrame]
@@ -117,7 +117,7 @@ UPDATE_SPECS: dict[str, UpdateSpec] = {
         "reservations", ("status", "payment_status", "notes"), stamp="updated_at"),
     "item_edit": UpdateSpec(
         "caskets", ("name", "category", "material", "price", "stock", "status", "description",
-                    "features"), stamp="updated_at"),
+                    "features"), defaults={"features": "[]"}, stamp="updated_at"),
     "item_image": UpdateSpec("caskets", ("image_url",), stamp="updated_at"),
     "branch_contact": UpdateSpec(
         "branches", ("address", "phone", "email", "manager_name"),
@@ -168,7 +168,7 @@ def apply_updates(table: DataFrame, changes: DataFrame, spec: UpdateSpec) -> Dat
         if c in spec.blank_to_null:
             v = empty_to_null(v)
         if c in spec.defaults:
-            v = F.coalesce(v, F.lit(spec.defaults[c]))
+            v = F.coalesce(empty_to_null(v), F.lit(spec.defaults[c]))
         values.append(v.cast(table.schema[c].dataType).alias(c))
     payload = [*values, F.col("ts").alias("_ts")]
     last = valid.groupBy(*spec.keys).agg(F.max_by(F.struct(*payload), "seq").alias("_new"))
@@ -255,13 +255,17 @@ def delete_staff(t: Tables, requests: DataFrame) -> tuple[DataFrame, dict[str, D
         (F.col("_role") == "superadmin", "superadmin_target"),
     ]
     judged = rows.withColumn("reject_reason", first_failure(rules))
+    # Once deleted, an account is unknown to every later request.
+    first = judged.filter(F.col("reject_reason").isNull()).groupBy("target_id") \
+        .agg(F.min("seq").alias("_first"))
+    judged = judged.join(first, "target_id", "left").withColumn("reject_reason", F.when(
+        F.col("reject_reason").isNull() & (F.col("seq") > F.col("_first")), "unknown_user")
+        .otherwise(F.col("reject_reason")))
     doomed = judged.filter(F.col("reject_reason").isNull()).select(
         F.col("target_id").alias("id"))
     _, tables = cascade_delete(t, "staff_accounts", doomed)
     staff_new, messages_new = tables["staff_accounts"], tables["inventory_messages"]
-    first = judged.filter(F.col("reject_reason").isNull()) \
-        .groupBy("target_id").agg(F.min("seq").alias("seq"))
-    deleted = judged.join(first, ["target_id", "seq"], "left_semi")
+    deleted = judged.filter(F.col("reject_reason").isNull())
     audit = audit_rows(deleted, "USER_DELETE", fields={"username": F.col("_name")})
     result = judged.select("seq", "target_id", "reject_reason")
     return result, {"staff_accounts": staff_new, "inventory_messages": messages_new,
@@ -276,9 +280,9 @@ def upsert_staff(t: Tables, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     A row naming a branch that does not exist is refused ('unknown_branch').
     Otherwise it matches an existing account, any status, by username or
     else by email (folded): a match updates role and branch only. Unmatched
-    rows are inserted as active accounts with new ids; within the list the
-    first row per username wins the insert. Returns (result per row, new
-    staff table).
+    rows are inserted as active accounts with new ids; within the list a
+    row is inserted only if no earlier inserted row has its username or
+    email. Returns (result per row, new staff table).
     """
     staff = t["staff_accounts"]
     branches = t["branches"].select(F.col("id").alias("branch_id"), F.lit(True).alias("_branch"))
@@ -300,8 +304,8 @@ def upsert_staff(t: Tables, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
         if c in ("role", "branch_id") else F.col(c) for c in staff.columns])
     inserts = valid.filter(F.col("match_id").isNull())
-    first = inserts.groupBy("_ku").agg(F.min("seq").alias("seq"))
-    new_rows = inserts.join(first, ["_ku", "seq"], "left_semi")
+    first = first_claims(inserts.select("seq", F.col("_ku").alias("_u"), F.col("_ke").alias("_e")))
+    new_rows = inserts.join(first, "seq", "left_semi")
     new_rows = assign_ids(new_rows, "seq", next_id(staff))
     inserted = new_rows.select(
         "id", "branch_id", "fname", F.coalesce("lname", F.lit("")).alias("lname"), "username",
@@ -324,12 +328,16 @@ def upsert_staff(t: Tables, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def replace_inclusions(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace each item's whole inclusion list (seq, casket_id, inclusions).
 
-    A missing list (null) is refused; an empty list clears the item. The
+    A missing list (null) and an unknown item are refused; an empty list
+    clears the item. The
     last valid request per item wins. Quantity 0 or null becomes 1 and a
     blank unit null. Returns (result per request, new casket_inclusions).
     """
-    judged = requests.withColumn("reject_reason", first_failure([
+    known = t["caskets"].select(F.col("id").alias("_item_id"))
+    rows = requests.join(known, F.col("casket_id") == F.col("_item_id"), "left")
+    judged = rows.withColumn("reject_reason", first_failure([
         (F.col("casket_id").isNull(), "missing_item"),
+        (F.col("_item_id").isNull(), "unknown_item"),
         (F.col("inclusions").isNull(), "missing_list"),
     ]))
     valid = judged.filter(F.col("reject_reason").isNull())
@@ -339,7 +347,8 @@ def replace_inclusions(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataF
     kept = incl.join(winners.select("casket_id"), "casket_id", "left_anti")
     items = winners.select("casket_id", F.col("_w.seq").alias("seq"), F.col("_w.ts").alias("ts"),
                            F.posexplode("_w.inclusions").alias("_pos", "_item"))
-    items = items.withColumn("_order", F.col("seq") * F.lit(10_000) + F.col("_pos"))
+    longest = winners.agg(F.coalesce(F.max(F.size("_w.inclusions")), F.lit(0)) + 1).scalar()
+    items = items.withColumn("_order", F.col("seq") * longest + F.col("_pos"))
     new_rows = assign_ids(items, "_order", next_id(incl)).select(
         "id", "casket_id", F.col("_item.item_name").alias("item_name"),
         F.when(F.coalesce(F.col("_item.quantity"), F.lit(0)) == 0, F.lit(1))

@@ -286,26 +286,16 @@ def _optional(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def staff_intake(requests: DataFrame, staff: DataFrame) -> DataFrame:
-    """Staff accounts whose username and email must each be free.
-
-    Requests are taken in seq order; one refused for a taken key reserves
-    neither of its values. Solved in rounds: a contender that is first on
-    both of its keys is accepted; contenders sharing a key with an accepted
-    one are refused; repeat until no contenders remain. Each round is two
-    partial aggregations and joins; the loop ends when a round accepts
-    nothing new, which also bounds it by the longest chain of collisions.
+def first_claims(live: DataFrame) -> DataFrame:
+    """The ``seq`` of requests (``seq``, ``_u``, ``_e``) that, taken in order,
+    find both of their values free.
+
+    Solved in rounds: a contender that is first on both of its keys is
+    accepted; contenders sharing a key with an accepted one are refused;
+    repeat until no contenders remain. Each round is two partial aggregations
+    and joins; the longest chain of collisions bounds their number.
     """
-    missing = blank("fname") | blank("username") | blank("email")
-    rows = requests.withColumn("_u", fold("username")).withColumn("_e", fold("email")) \
-        .withColumn("_missing", missing)
-    taken = staff.select(fold("username").alias("_k")).unionByName(
-        staff.select(fold("email").alias("_k"))).distinct()
-    live = rows.filter(~F.col("_missing")) \
-        .join(taken.withColumnRenamed("_k", "_u"), "_u", "left_anti") \
-        .join(taken.withColumnRenamed("_k", "_e"), "_e", "left_anti") \
-        .select("seq", "_u", "_e")
-    spark = requests.sparkSession
+    spark = live.sparkSession
     accepted = spark.createDataFrame([], "seq bigint, _u string, _e string")
     while True:
         live = live.checkpoint(eager=True)
@@ -321,7 +311,23 @@ def staff_intake(requests: DataFrame, staff: DataFrame) -> DataFrame:
         won_e = winners.select("_e")
         live = live.join(winners.select("seq"), "seq", "left_anti") \
             .join(won_u, "_u", "left_anti").join(won_e, "_e", "left_anti")
-    accepted_seq = accepted.select("seq", F.lit(True).alias("_ok"))
+    return accepted.select("seq")
+
+
+def staff_intake(requests: DataFrame, staff: DataFrame) -> DataFrame:
+    """Staff accounts whose username and email must each be free.
+
+    Requests are taken in seq order; one refused for a taken key reserves
+    neither of its values. See ``first_claims``.
+    """
+    missing = blank("fname") | blank("username") | blank("email")
+    rows = requests.withColumn("_u", fold("username")).withColumn("_e", fold("email")) \
+        .withColumn("_missing", missing)
+    live = rows.filter(~F.col("_missing")) \
+        .join(staff.select(fold("username").alias("_u")), "_u", "left_anti") \
+        .join(staff.select(fold("email").alias("_e")), "_e", "left_anti") \
+        .select("seq", "_u", "_e")
+    accepted_seq = first_claims(live).select("seq", F.lit(True).alias("_ok"))
     out = rows.join(accepted_seq, "seq", "left")
     reason = F.when(F.col("_missing"), F.lit("missing_required")) \
         .when(F.col("_ok").isNull(), F.lit("taken"))

@@ -145,8 +145,10 @@ def branch_list(t: Tables, operating: Sequence[int] = (1, 2)) -> DataFrame:
 # ---- enrichment joins ---------------------------------------------------------------------
 
 def inventory_listing(t: Tables, scope: Scope = SUPERADMIN) -> DataFrame:
-    """Scoped stock list with branch name, decoded features and inclusion count."""
-    items = t["caskets"].filter(scope.filter() & F.col("category").isin(*CATEGORY_ORDER))
+    """Scoped stock list of the operating branches, with branch name, decoded
+    features and inclusion count."""
+    operating = F.col("branch_id").isin(*scope.operating)
+    items = t["caskets"].filter(scope.filter() & operating & F.col("category").isin(*CATEGORY_ORDER))
     counts = t["casket_inclusions"].groupBy("casket_id").agg(
         F.count(F.lit(1)).alias("inclusions_count"))
     out = (items.join(_branch_names(t), "branch_id", "left")

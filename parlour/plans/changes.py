@@ -348,6 +348,10 @@ def run_apply_updates(spark: SparkSession, tables_dir: str,
     for name, changes in change_sets.items():
         spec = C.UPDATE_SPECS[name]
         table = current.get(spec.table, t[spec.table])
+        if name == "client_profile":
+            # An email that another client holds cannot be taken.
+            held = L.email_conflicts(changes.withColumn("client_id", F.col("id")), table)
+            changes = changes.join(held.filter("conflict").select("seq"), "seq", "left_anti")
         current[spec.table] = C.apply_updates(table, changes, spec)
         keys = C.changed_keys(changes, spec, name)
         touched = keys if touched is None else touched.unionByName(keys)

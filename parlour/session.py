@@ -89,7 +89,9 @@ def work_root(spark: SparkSession) -> str:
     """
     root = _checkpoint_dir(spark)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
+        # Each call makes a new folder below, so the folder is set once.
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

@@ -22,9 +22,6 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
-_checked: set[tuple[str, str]] = set()
-
-
 def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
@@ -53,9 +50,8 @@ def read_table(spark: SparkSession, location: str, name: str, check: bool = True
     """Read one table from ``location`` with its declared schema."""
     path = table_path(location, name)
     schema = declared_schema(name)
-    if check and (path, name) not in _checked:
+    if check:
         check_schema(spark.read.parquet(path).schema, schema, name)
-        _checked.add((path, name))
     return spark.read.schema(schema).parquet(path)
 
 
