@@ -37,15 +37,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of documents linked by 80% common five-word runs, keep the one with the
-    smallest id (of rows with the same id, one)."""
-    groups = ngram_components(docs, n=5, percent=80)
+    smallest id (of rows with the same id, one).
+
+    Decisions are made on row hashes; only texts of repeated rows are shuffled.
+    """
+    groups = stored(ngram_components(docs, n=5, percent=80), "similar-groups")
     first = groups.filter("n_shingles > 0").groupBy("component_id") \
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("r")) \
-        .select("r").union(groups.filter("n_shingles = 0").select(F.col("row").alias("r"))) \
-        .distinct()
-    row = F.xxhash64(F.col("doc_id").cast("long"), "text")
-    return docs.withColumn("_row", row).join(first, F.col("_row") == F.col("r")) \
-        .dropDuplicates(["_row"]).select(*docs.columns)
+        .select("r").union(groups.filter("n_shingles = 0").select(F.col("row").alias("r")))
+    rows = groups.groupBy("row").agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    odd = stored(rows.join(first.distinct().withColumn("first", F.lit(True)),
+                           F.col("row") == F.col("r"), "left")
+                 .filter("repeated OR first IS NULL").select("row", "first"), "similar-rows")
+    named = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    once = named.join(odd, F.col("_row") == F.col("row"), "left_anti")
+    repeated = named.join(odd.filter("first"), F.col("_row") == F.col("row"), "left_semi") \
+        .dropDuplicates(["_row"])
+    return once.union(repeated).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -3,15 +3,15 @@
 Documents with the same set are joined by its hash first; what follows sees
 each different set once.
 
-Candidates. Two sets as alike as asked differ in few tokens. The tokens of both
-are dealt by their hash into a few more parts than that, so at least one part
-is the same in both. Index lists hold the sets that agree in a part; they are
-cut into blocks by set size, and a set meets only the lists of its own and the
-next block. Sets that share a list form families.
+Candidates. Index lists are named by the smallest of a set's tokens under several
+hash functions. As many lists are kept as it takes for linked sets to share one
+but for a chance of 1e-12 a link, so their number depends on the similarity asked
+and not on the length of a text. Sets that share a list form families.
 
 Answers. A task takes whole small families, or two blocks of a large one, with
-an inverted index that keeps each token's place in its sets. It skips list
-entries whose sizes or places rule a link out. The overlaps of one set with all
+an inverted index that keeps each token's place in its sets. Its lists are in
+order of set size: blocks of other sizes are skipped, then entries whose places
+rule a link out. The overlaps of one set with all
 others are counted from the lists; those of a set linked to it are derived from
 these counts by looking up only the tokens in which the two sets differ.
 """
@@ -34,6 +34,7 @@ from parlour.llm.subwords import ship_package
 SETS_PER_TASK = 2000
 TOKENS_PER_TASK = 4_000_000
 SIEVE_BITS = 1 << 26
+MISSED = 1e-12  # chance that two sets just alike enough share no list
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -59,32 +60,28 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def part_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Names of the index lists that a set belongs to. Linked sets share one.
+class ListNames:
+    """Names of the index lists that a set belongs to."""
 
-    In a list block of sets under ``most`` tokens, linked sets differ in at most
-    ``apart`` tokens, so of ``apart + 3`` parts three are equal. These may be
-    empty parts only if both sets have three, and then their lists are named too.
-    """
-    if not len(tokens):
-        return np.zeros(0, "u8")
-    step = math.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1e-9
-    block, keys = math.floor(math.log(len(tokens)) / step), []
-    mixed = _scatter(tokens)
-    for b in (block, block + 1):
-        most = math.exp(step * (b + 1))
-        apart = math.floor(2 * most * (100 - percent) / (100 + percent) + 1e-6)
-        part = mixed % np.uint64(apart + 3)
-        order = np.argsort(part)
-        part = part[order]
-        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        held = part[first]
-        sums = np.add.reduceat(_scatter(mixed[order] + _ODD), first)
-        empty = np.setdiff1d(np.arange(apart + 3, dtype="u8"), held)
-        if len(empty) >= 3:
-            held, sums = np.append(held, empty), np.append(sums, np.zeros(len(empty), "u8"))
-        keys.append(_scatter(sums + _scatter(held * _ODD + np.uint64(b + 1))))
-    return np.concatenate(keys)
+    def __init__(self, percent: int):
+        likeness = min(percent, 99) / 100
+        self.width = math.ceil(math.log(2) / -math.log(likeness))
+        shared = likeness ** self.width
+        self.lists = math.ceil(math.log(MISSED) / math.log(1 - shared))
+        factors = np.random.default_rng(1).integers(0, 1 << 31, self.width * self.lists)
+        self.factors = (2 * factors + 1).astype("u4")[:, None]
+
+    def __call__(self, tokens: np.ndarray) -> np.ndarray:
+        if not len(tokens):
+            return np.zeros(0, "u8")
+        short = (_scatter(tokens) >> np.uint64(32)).astype("u4")
+        low = np.full(len(self.factors), 0xFFFFFFFF, "u4")
+        for at in range(0, len(short), 512):  # a piece stays in the processor's cache
+            np.minimum(low, (short[at:at + 512] * self.factors).min(axis=1), out=low)
+        names = np.arange(self.lists, dtype="u8")
+        for column in low.reshape(self.lists, self.width).T:
+            names = _scatter(names * _ODD + column)
+        return names
 
 
 class Answers:
@@ -105,23 +102,31 @@ class Answers:
         by_token = np.lexsort((self.sizes[owner], token))
         self.owner, self.place = owner[by_token], place[by_token]
         self.start = np.searchsorted(token[by_token], np.arange(len(names) + 1))
-
-    def _entries(self, tokens: np.ndarray) -> np.ndarray:
-        """Numbers of the index entries of several lists."""
-        low, length = self.start[tokens], self.start[tokens + 1] - self.start[tokens]
+        # Lists in blocks of one set size.
+        self.span = self.sizes.max() + 1
+        self.block = token[by_token] * self.span + self.sizes[self.owner]
+
+    @staticmethod
+    def _entries(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Numbers of the index entries in several ranges."""
+        length = high - low
         ends = np.cumsum(length)
         return np.arange(ends[-1] if len(ends) else 0) + np.repeat(low - ends + length, length)
 
     def _overlaps(self, tokens: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owner[self._entries(tokens)], minlength=len(self.sizes))
+        entries = self._entries(self.start[tokens], self.start[tokens + 1])
+        return np.bincount(self.owner[entries], minlength=len(self.sizes))
 
     def _any_candidate(self, x: int) -> bool:
         """Whether sizes and places leave a link possible in the lists."""
         own, p = self.sets[x], self.percent
         first = own[:len(own) - -(-len(own) * p // 100) + 1]
-        at = self._entries(first)
+        least, largest = -(-len(own) * p // 100), min(len(own) * 100 // p, self.span - 1)
+        low = np.searchsorted(self.block, first * self.span + least)
+        high = np.searchsorted(self.block, first * self.span + largest, "right")
+        at = self._entries(low, high)
         other, n = self.owner[at], self.sizes[self.owner[at]]
-        mine = np.repeat(np.arange(len(first)), self.start[first + 1] - self.start[first])
+        mine = np.repeat(np.arange(len(first)), high - low)
         most = 1 + np.minimum(len(own) - mine - 1, n - self.place[at] - 1)
         # Earlier tokens may be shared too: add the places before, at most.
         most = most + np.minimum(mine, self.place[at])
@@ -222,6 +227,8 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90, text: str =
         F.min("doc_id").alias("low_id"), F.min("row").alias("row"), F.max("n_shingles").alias("n"),
         F.count(F.lit(1)).alias("copies"))
 
+    names = ListNames(percent)
+
     def index(batches):
         indexed: set[int] = set()  # copies of a set are indexed once by a task
         for batch in batches:
@@ -231,7 +238,7 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90, text: str =
                 number = _set_id(tokens)
                 if number not in indexed:
                     indexed.add(number)
-                    lists.append(part_keys(tokens, percent))
+                    lists.append(names(tokens))
                     ids.append(np.full(len(lists[-1]), number, "i8"))
             if ids:
                 yield pa.RecordBatch.from_pydict({

@@ -78,13 +78,11 @@ def test_answers_are_derived_exactly():
 
 @pytest.mark.parametrize("percent", [80, 90, 100])
 def test_linked_sets_share_an_index_list(percent):
-    rng = np.random.default_rng(percent)
+    rng, names = np.random.default_rng(percent), ngram_join.ListNames(percent)
     for size in [1, 2, 3, 5, 9, 10, 19, 20, 40, 200]:
         for _ in range(60):
             a = np.unique(rng.integers(0, 2**63, size).astype("u8"))
             drop, add = rng.integers(0, 1 + size // 4, 2)
             b = np.unique(np.append(a[drop:], rng.integers(0, 2**63, add).astype("u8")))
             if len(b) and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
-                shared = np.intersect1d(ngram_join.part_keys(a, percent),
-                                        ngram_join.part_keys(b, percent))
-                assert len(shared)
+                assert len(np.intersect1d(names(a), names(b)))
