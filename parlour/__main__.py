@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import argparse
 
-from parlour.plans import changes, documents, listings, refresh, reports
+from parlour.plans import changes, documents, listings, records, refresh, reports
 from parlour.session import build_session
 
-MODULES = (reports, listings, changes, documents, refresh)
+MODULES = (reports, listings, changes, documents, records, refresh)
 
 
 def find_job(name: str):

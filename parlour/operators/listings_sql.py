@@ -138,3 +138,10 @@ SELECT id, branch_id, created_at, fname, lname, status, payment_status, price_to
   FROM reservations WHERE branch_id IN (1, 2)
 ) WHERE rn <= 20 ORDER BY branch_id, created_at DESC, id DESC
 """
+
+PHOTO_MODERATION_FEED_SQL = """
+SELECT p.id, p.memorial_id, p.photo_url, p.caption, p.uploaded_by, p.created_at,
+       m.name AS memorial_name, m.branch_id
+FROM memorial_photos p JOIN memorials m ON m.id = p.memorial_id
+ORDER BY p.created_at DESC NULLS LAST, p.id DESC
+"""

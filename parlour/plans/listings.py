@@ -82,3 +82,9 @@ def branch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def branch_recent_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.branch_recent_reservations(Tables(spark, tables_dir)["reservations"], (1, 2), k=20)
+
+
+def photo_moderation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All memorial photos with their page's name and branch, newest first."""
+    t = Tables(spark, tables_dir)
+    return L.photo_moderation_feed(t["memorial_photos"], t["memorials"])

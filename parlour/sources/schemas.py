@@ -87,7 +87,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ip", STR), ("created_at", TS)),
 }
 
-# Tables written by jobs that have no stored input file of their own.
+# Further tables, which only the jobs that need them load.
 DERIVED_SCHEMAS: dict[str, T.StructType] = {
     "inventory_transfers": _struct(
         ("id", ID), ("casket_id", ID), ("from_branch_id", ID), ("to_branch_id", ID),
@@ -98,6 +98,14 @@ DERIVED_SCHEMAS: dict[str, T.StructType] = {
     "memorial_tributes": _struct(
         ("id", ID), ("memorial_id", ID), ("author_name", STR), ("relation", STR),
         ("message", STR), ("photo_url", STR), ("created_at", TS)),
+    "deceased_records": _struct(
+        ("id", ID), ("branch_id", ID), ("reservation_id", ID), ("full_name", STR),
+        ("date_of_birth", T.DateType()), ("date_of_death", T.DateType()),
+        ("cause_of_death", STR), ("address", STR), ("notes", STR), ("created_at", TS)),
+    # The columns that lookups and deletions need.
+    "change_requests": _struct(
+        ("seq", ID), ("ts", TS), ("kind", STR), ("casket_id", ID), ("memorial_id", ID),
+        ("reservation_id", ID), ("actor_role", STR), ("actor_branch_id", ID)),
 }
 
 BUSINESS_TABLES = [

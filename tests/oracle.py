@@ -12,7 +12,8 @@ import duckdb
 TABLES = [
     "branches", "staff_accounts", "client_accounts", "caskets", "casket_inclusions",
     "reservations", "booking_requests", "transfer_requests", "inventory_messages",
-    "memorials", "candle_events", "audit_log",
+    "memorials", "candle_events", "audit_log", "memorial_photos", "memorial_tributes",
+    "deceased_records", "change_requests",
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     ("branch_list", True),
     ("inventory_listing", True),
     ("catalog_with_inclusions", True),
+    ("photo_moderation_feed", True),
     ("message_thread", True),
     ("staff_directory", True),
     ("resolve_accounts", False),
