@@ -15,6 +15,9 @@ from parlour.functions.scope import Scope
 
 AS_OF = dt.datetime(2026, 12, 1, 0, 0, 0)
 
+# Where the second of two successive refreshes takes over.
+SECOND_NIGHT = dt.datetime(2022, 4, 1, 0, 0, 0)
+
 SUPERADMIN = Scope("superadmin", None)
 BRANCH_2_ADMIN = Scope("admin", 2)
 

@@ -14,11 +14,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlour.session import work_root
+from parlour.sources.schemas import ALL_TABLES
 from parlour.sources.tables import Tables, declared_schema, read_table
 
 COMMIT_MARKER = "_committed"
@@ -60,9 +63,12 @@ class Snapshot:
         self.appended.append(name)
         return target
 
+    def output_path(self, name: str) -> str:
+        return os.path.join(self.path, "output", f"{name}.parquet")
+
     def output(self, name: str, df: DataFrame) -> DataFrame:
         """Write a job result (report, quarantine) and return it read back."""
-        target = os.path.join(self.path, "output", f"{name}.parquet")
+        target = self.output_path(name)
         df.write.mode("error").parquet(target)
         self.outputs.append(name)
         return self.spark.read.parquet(target)
@@ -78,30 +84,43 @@ class Snapshot:
         return self.path
 
 
-def read_snapshot_table(spark: SparkSession, snapshot_path: str, name: str,
-                        base_location: str) -> DataFrame:
-    """Table ``name`` as of a committed snapshot.
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The committed snapshot under ``root`` that no other one builds on."""
+    try:
+        marks = spark.read.json(os.path.join(root, "*", COMMIT_MARKER)).select("snapshot", "base")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    built_on = marks.select(F.element_at(F.split("base", "/"), -1).alias("snapshot")).distinct()
+    newest = [r["snapshot"] for r in marks.join(built_on, "snapshot", "left_anti").take(2)]
+    if len(newest) > 1:
+        raise ValueError(f"snapshots under {root} have no single latest one")
+    return os.path.join(root, newest[0])
+
+
+def committed_tables(spark: SparkSession, snapshot_path: str) -> Tables:
+    """The tables as of a committed snapshot, for the next job to read.
 
-    A replaced table is read from the snapshot; an appended one is the base
-    table plus the appended rows; an untouched one is the base table.
+    A snapshot builds on stored tables or on an earlier snapshot. A table is
+    its last replacement, or else the stored one, with all rows appended since.
     """
-    manifest = spark.read.json(os.path.join(snapshot_path, COMMIT_MARKER)).first()
-    replaced = (manifest["replaced"] or "").split(",")
-    appended = (manifest["appended"] or "").split(",")
-    schema = declared_schema(name)
-    if name in replaced:
-        return spark.read.schema(schema).parquet(
-            os.path.join(snapshot_path, "replace", f"{name}.parquet"))
-    base = read_table(spark, base_location, name)
-    if name in appended:
-        extra = spark.read.schema(schema).parquet(
-            os.path.join(snapshot_path, "append", f"{name}.parquet"))
-        return base.unionByName(extra)
-    return base
-
-
-def snapshot_tables(spark: SparkSession, snapshot_path: str, base_location: str,
-                    names: list[str]) -> Tables:
-    """Tables of a committed snapshot, for the next job to read."""
-    frames = {n: read_snapshot_table(spark, snapshot_path, n, base_location) for n in names}
-    return Tables(spark, base_location, frames)
+    parts: dict[str, list[DataFrame]] = {}
+    replaced: set[str] = set()
+    location = snapshot_path
+    while location.startswith(os.path.dirname(snapshot_path) + "/"):
+        mark = spark.read.json(os.path.join(location, COMMIT_MARKER)).first().asDict()
+        for kind in ("replace", "append"):
+            names = (mark.get("replaced" if kind == "replace" else "appended") or "").split(",")
+            for name in filter(None, names):
+                if name not in replaced:
+                    parts.setdefault(name, []).append(
+                        spark.read.schema(declared_schema(name)).parquet(
+                            os.path.join(location, kind, f"{name}.parquet")))
+        replaced.update(filter(None, (mark.get("replaced") or "").split(",")))
+        location = mark["base"]
+    for name in parts.keys() - replaced:
+        if name in ALL_TABLES:
+            parts[name].append(read_table(spark, location, name))
+    return Tables(spark, location, {name: reduce(DataFrame.unionByName, frames)
+                                    for name, frames in parts.items()})
