@@ -5,9 +5,9 @@ naming an item takes one unit; a transfer request that passes the
 order-free rules (fields, branches, item at source) asks for its quantity.
 Movements are keyed by item and applied in submission order by
 ``applyInPandasWithState``; the state of an item is its current stock and
-the position (ts, kind, seq) of the last movement applied. A movement
-older than that position arrives too late to be ordered and is counted as
-late, not applied. Within a micro-batch each item's movements are sorted
+status and the latest position (ts, kind, seq) applied. A movement older than
+that position arrives too late to be ordered: it is applied to the stock as it
+is then, and counted as late too. Within a micro-batch each item's movements are sorted
 first. Items that never move keep no state and report their stored level.
 
 ``stock_levels`` is the batch twin: the same fold over a whole table of
@@ -36,10 +36,9 @@ from parlour.streaming.state import start_with_partitions
 # package installed; ship them (and this module's helpers) by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MOVEMENT = "casket_id bigint, ts timestamp, kind string, seq bigint, quantity int, _stock0 int"
 LEVEL = ("casket_id bigint, stock int, status string, applied bigint, refused bigint, "
          "late bigint")
-STATE = "stock int, known boolean, last_ts timestamp, last_kind string, last_seq bigint, " \
+STATE = "stock int, status string, last_ts timestamp, last_kind string, last_seq bigint, " \
         "applied bigint, refused bigint, late bigint"
 
 
@@ -53,9 +52,9 @@ def _status(level) -> str:
     return "available"
 
 
-def _fold(rows: pd.DataFrame, stock, applied: int, refused: int):
-    """Apply sorted movements; returns the new stock, status and counts."""
-    status = None
+def _fold(rows: pd.DataFrame, stock, status, applied: int, refused: int):
+    """Apply sorted movements; returns the new stock, status and counts.
+    Refused movements leave stock and status alone."""
     for kind, q in zip(rows["kind"], rows["quantity"]):
         q = int(q)
         if kind == "booking":
@@ -72,6 +71,12 @@ def _fold(rows: pd.DataFrame, stock, applied: int, refused: int):
     return stock, status, applied, refused
 
 
+def _stored_level(rows: pd.DataFrame):
+    """The item's stored stock and status, which every movement carries."""
+    stock, status = rows["_stock0"].iloc[0], rows["_status0"].iloc[0]
+    return None if pd.isna(stock) else int(stock), None if pd.isna(status) else status
+
+
 def _order(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.sort_values(["ts", "kind", "seq"], kind="mergesort")
 
@@ -102,32 +107,28 @@ def transfer_movements(transfers: DataFrame, caskets: DataFrame,
 
 def with_initial_stock(movements: DataFrame, caskets: DataFrame) -> DataFrame:
     stock = small(caskets.select(F.col("id").alias("casket_id"),
-                                 F.col("stock").alias("_stock0")))
+                                 F.col("stock").alias("_stock0"),
+                                 F.col("status").alias("_status0")))
     return movements.join(stock, "casket_id")
 
 
 def _stream_step(key, batches: Iterator[pd.DataFrame], state: GroupState):
     rows = _order(pd.concat(list(batches), ignore_index=True))
     if state.exists:
-        stock, known, last_ts, last_kind, last_seq, applied, refused, late = state.get
+        stock, status, last_ts, last_kind, last_seq, applied, refused, late = state.get
         stock = None if pd.isna(stock) else int(stock)
     else:
-        first = rows["_stock0"].iloc[0]
-        stock = None if pd.isna(first) else int(first)
+        stock, status = _stored_level(rows)
         last_ts, last_kind, last_seq, applied, refused, late = None, None, None, 0, 0, 0
+    positions = list(zip(rows["ts"], rows["kind"], rows["seq"]))
+    latest = positions[-1]
     if last_ts is not None:
-        position = list(zip(rows["ts"], rows["kind"], rows["seq"]))
-        newer = [p > (pd.Timestamp(last_ts), last_kind, last_seq) for p in position]
-        late += len(rows) - sum(newer)
-        rows = rows[newer]
-    status = None
-    if len(rows):
-        stock, status, applied, refused = _fold(rows, stock, applied, refused)
-        last = rows.iloc[-1]
-        last_ts, last_kind, last_seq = last["ts"].to_pydatetime(), last["kind"], int(last["seq"])
-    if status is None:
-        status = _status(stock)
-    state.update((stock, True, last_ts, last_kind, last_seq, applied, refused, late))
+        last = (pd.Timestamp(last_ts), last_kind, last_seq)
+        late += sum(p < last for p in positions)
+        latest = max(latest, last)
+    stock, status, applied, refused = _fold(rows, stock, status, applied, refused)
+    state.update((stock, status, latest[0].to_pydatetime(), latest[1], int(latest[2]),
+                  applied, refused, late))
     yield pd.DataFrame({"casket_id": [key[0]], "stock": pd.array([stock], dtype="Int32"),
                         "status": [status], "applied": [applied], "refused": [refused],
                         "late": [late]})
@@ -183,12 +184,10 @@ def with_stored_levels(levels: DataFrame, caskets: DataFrame) -> DataFrame:
 
 def _batch_fold(rows: pd.DataFrame) -> pd.DataFrame:
     rows = _order(rows)
-    first = rows["_stock0"].iloc[0]
-    stock = None if pd.isna(first) else int(first)
-    stock, status, applied, refused = _fold(rows, stock, 0, 0)
+    stock, status, applied, refused = _fold(rows, *_stored_level(rows), 0, 0)
     return pd.DataFrame({"casket_id": [rows["casket_id"].iloc[0]],
                          "stock": pd.array([stock], dtype="Int32"),
-                         "status": [status or _status(stock)], "applied": [applied],
+                         "status": [status], "applied": [applied],
                          "refused": [refused], "late": [0]})
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parlour.operators import intake as I
 from parlour.operators import reports as R
+from parlour.operators import intake as intake_rules
 from parlour.operators.changes import receipts_frame
 from parlour.plans.config import READ_RECEIPTS
 from parlour.sources.tables import Tables
@@ -88,6 +89,29 @@ def test_stock_stream_equals_batch(spark, mid_dir):
     same(streamed, batch)
 
 
+def test_refused_requests_keep_the_status_and_late_bookings_take_stock(spark, mid_dir):
+    """Made-up requests: item 1 is only asked for more than it has; item 2 gets
+    a booking that is older than one already applied."""
+    t = Tables(spark, mid_dir)
+    run = tempfile.mkdtemp(prefix="stream-")
+    b, tr, sink, ckpt = (os.path.join(run, p) for p in ("b", "t", "sink", "ckpt"))
+    items = t["caskets"].filter("id IN (1, 2)").withColumns({
+        "branch_id": F.lit(1).cast("bigint"), "stock": F.lit(5), "status": F.lit("reserved")})
+    asked = t["transfer_requests"].limit(1).withColumns({
+        "casket_id": F.lit(1).cast("bigint"), "from_branch_id": F.lit(1).cast("bigint"),
+        "to_branch_id": F.lit(2).cast("bigint"), "quantity": F.lit(99)})
+    accepted = intake_rules.booking_intake(t["booking_requests"]).filter(
+        "reject_reason IS NULL AND r_casket_id IS NOT NULL").select("seq").limit(2)
+    pair = t["booking_requests"].dropDuplicates(["seq"]).join(accepted, "seq") \
+        .select(*t["booking_requests"].columns).withColumn("casket_id", F.lit("2")
+                .cast(t["booking_requests"].schema["casket_id"].dataType)).orderBy("ts").collect()
+    earlier, later = (spark.createDataFrame([r], t["booking_requests"].schema) for r in pair)
+    drain_twice(lambda: stock.stock_levels_stream(spark, b, tr, items, sink, ckpt, 1),
+                {b: [later, earlier], tr: [asked, asked.limit(0)]})
+    got = {r["casket_id"]: tuple(r)[1:] for r in stock.current_levels(spark, sink, items).collect()}
+    assert got == {1: (5, "reserved", 0, 1, 0), 2: (3, "available", 2, 0, 1)}
+
+
 def test_unread_stream_equals_batch(spark, mid_dir):
     t = Tables(spark, mid_dir)
     run = tempfile.mkdtemp(prefix="stream-")
