@@ -141,3 +141,9 @@ class Attention:
             adam.step(self.gradients(rows[rng.integers(0, len(rows), batch)]),
                       1 - 0.9 * step / steps)
         return self
+
+    def read_once(self, rows: np.ndarray, adam: Adam, batch: int = 128, seed: int = 1) -> None:
+        """Learn from each row once, in mixed order, with steps of ``adam``."""
+        order = np.random.default_rng(seed).permutation(len(rows))
+        for part in np.array_split(order, -(-len(rows) // batch)):
+            adam.step(self.gradients(rows[part]))
