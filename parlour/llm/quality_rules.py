@@ -63,9 +63,8 @@ def _line_key(line: Column) -> Column:
 
 
 def quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
-                  doc_id: str = "doc_id", min_docs: int = 20, max_share: float = 0.1,
-                  min_left: float = 0.3, min_words: int = 10,
-                  max_repeat_percent: int = 20) -> DataFrame:
+                  doc_id: str = "doc_id", min_docs: int = 20, min_left: float = 0.3,
+                  min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
     """Judge every document; returns one row per input row.
 
     Columns: the document id, ``n_words``, ``word_chars``, ``n_symbols``,
@@ -74,8 +73,8 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
     (under ``min_words`` words, or more than ``max_repeat_percent`` percent
     of the words in repeated five-word runs) and ``kept``.
 
-    A line is boilerplate when more than ``min_docs`` documents and more than
-    ``max_share`` of the documents of its host hold it. A document is
+    A line is boilerplate when more than ``min_docs`` different documents of
+    its host hold it, however many documents the host has. A document is
     depleted, and not kept, when less than ``min_left`` of its words remain.
 
     Null and empty texts have no words and fail. Rows without a host form one
@@ -93,16 +92,12 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
         lambda x: F.struct(_line_key(x).alias("line"), F.size(words(x)).alias("n")))).alias("x"))
     lines = placed.select("_host", "_row", "x.line", "x.n")
     held = lines.groupBy("_host", "_row", "line").agg(F.sum("n").alias("n"))
-    hosts = rows.groupBy("_host").agg(F.count(F.lit(1)).alias("host_docs"))
-    counts = held.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("docs")) \
-        .filter(F.col("docs") > min_docs)
-    same_host = counts["_host"].eqNullSafe(hosts["_host"])
-    frequent = counts.join(hosts, same_host) \
-        .filter(F.col("docs") > F.col("host_docs") * max_share) \
-        .select(counts["_host"].alias("f_host"), F.col("line").alias("f_line"),
+    frequent = held.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("docs")) \
+        .filter(F.col("docs") > min_docs) \
+        .select(F.col("_host").alias("f_host"), F.col("line").alias("f_line"),
                 F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("f_salt"))
     # A frequent line may stand in a third of all documents: its rows are
-    # spread over salts before they meet the (few) frequent lines.
+    # spread over salts before they meet the frequent lines.
     removed = held.join(frequent, (F.pmod("_row", F.lit(SALTS)) == F.col("f_salt"))
                         & (F.col("line") == F.col("f_line"))
                         & F.col("_host").eqNullSafe(F.col("f_host"))) \

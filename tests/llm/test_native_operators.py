@@ -121,6 +121,15 @@ def test_edits_match_and_equal_texts_have_equal_fingerprints(spark):
         prints[t or ""].add(got[i]["fingerprint"])
     assert all(len(p) == 1 for p in prints.values())
     assert len({next(iter(p)) for p in prints.values()}) == len(prints)
+def test_the_limit_on_lines_does_not_rise_with_the_host(spark):
+    body = "every page has its own eleven words number {} and then some"
+    notice = "accept all cookies to go on reading this page of our site today"
+    texts = [notice + "\nshort end"] * 21 + [body.format(i) for i in range(400)]
+    got = {r["doc_id"]: r for r in rows_of(quality_rules(table(spark, texts), min_docs=20))}
+    assert not any(got[i]["kept"] for i in range(21))
+    assert all(got[i]["kept"] for i in range(21, 421))
+
+
 
 
 def test_ranges_of_ids_are_joined_end_to_end(spark):
