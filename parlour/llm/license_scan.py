@@ -1,7 +1,8 @@
 """Licence scan over whole texts through a positional rare-word index.
 
 Short licence notices are kept as templates. The index holds, for the rarest
-words of each template (by inverse document frequency over all templates),
+words of each template's key phrases (by inverse document frequency over all
+templates),
 the template and the word's place in it. A text's words are looked up there;
 the difference of the two places says where the template would start in the
 text. Starts that the template's rare words agree on are kept when every
@@ -24,10 +25,13 @@ INDEX_WORDS = 3
 
 
 class Template(NamedTuple):
-    """A notice, the label it gives and the phrases that must stand in it."""
+    """A notice, the label it gives and the phrases that must stand in it.
+    Where one of ``mentions`` stands at the notice's start, the text only
+    speaks of the licence."""
     label: str
     notice: str
     key_phrases: tuple[str, ...]
+    mentions: tuple[str, ...] = ()
 
 
 # Places of these phrases are counted one by one (n_base and its places).
@@ -37,18 +41,34 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Opening words of public licences' own notices.
+
+def _whole(label: str, notice: str) -> Template:
+    return Template(label, notice, (notice,))
+
+
+# Opening words of public licences' own notices. The mentions are passages in
+# which the GNU licences name each other.
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy "
              "of this software", ("permission is hereby granted", "copy of this software")),
     Template("gpl-3", "under the gnu general public license version 3",
              ("gnu general public license version 3",)),
     Template("gpl-2", "under the gnu general public license version 2",
-             ("gnu general public license version 2",)),
+             ("gnu general public license version 2",),
+             ("the ordinary gnu general public license version 2 instead of",)),
+    *[_whole(f"gpl-{n}", f"gnu general public license as published by the free software "
+             f"foundation {either}version {n}") for n in (3, 2) for either in ("either ", "")],
+    _whole("gpl-3", "gnu general public license version 3 29 june 2007"),
+    _whole("gpl-2", "gnu general public license version 2 june 1991"),
     Template("lgpl", "under the gnu lesser general public license",
-             ("gnu lesser general public license",)),
+             ("gnu lesser general public license",),
+             ("use the gnu lesser general public license instead of this license",
+              "by the gnu lesser general public license instead you can apply it")),
     Template("agpl-3", "under the gnu affero general public license",
-             ("gnu affero general public license",)),
+             ("gnu affero general public license",),
+             ("with the gnu affero general public license notwithstanding",
+              "of the gnu affero general public license into a single combined work",
+              "of the gnu affero general public license section 13 concerning")),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0",
              ("mozilla public license v 2",)),
     Template("bsd", "redistribution and use in source and binary forms with or without "
@@ -69,13 +89,15 @@ def templates(phrases: dict[str, str], notices: tuple[Template, ...]) -> list[Te
 
 def rare_word_index(known: list[Template], per_template: int = INDEX_WORDS
                     ) -> dict[str, list[tuple[int, int]]]:
-    """Word -> (template, place) for each template's rarest words."""
+    """Word -> (template, place) for the rarest words of each template's key
+    phrases, which stand in every find."""
     held = Counter(w for t in known for w in set(t.notice.split()))
     idf = {w: math.log(len(known) / n) for w, n in held.items()}
     index: dict[str, list[tuple[int, int]]] = {}
     for number, t in enumerate(known):
         ws = t.notice.split()
-        rarest = sorted(set(ws), key=lambda w: (-idf[w], w))[:per_template]
+        needed = set(" ".join(t.key_phrases).split())
+        rarest = sorted(needed, key=lambda w: (-idf[w], -len(w), w))[:per_template]
         for place, w in enumerate(ws):
             if w in rarest:
                 index.setdefault(w, []).append((number, place))
@@ -100,6 +122,10 @@ def _found(w: Column, known: list[Template], base: int) -> Column:
         F.lit(_place(t.notice, p)).alias("at"), _strings(p.split()).alias("words"))
         for p in t.key_phrases]) for t in known])
     needed = F.array(*[F.lit(min(2, rare[t])) for t in range(len(known))])
+    # A text may begin with the key phrases, after the notice's first words.
+    earliest = F.array(*[F.lit(-min(_place(t.notice, p) for p in t.key_phrases)) for t in known])
+    mentions = F.array(*[F.array(*map(_strings, [p.split() for p in t.mentions]))
+                         .cast("array<array<string>>") for t in known])
 
     hits = F.filter(F.transform(w, lambda x, i: F.when(
         x.isin(list(index)), F.struct(x.alias("word"), i.alias("i")))), lambda x: x.isNotNull())
@@ -110,13 +136,15 @@ def _found(w: Column, known: list[Template], base: int) -> Column:
     def agreed(s: Column) -> Column:
         # Sorted, so starts that several rare words agree on stand together.
         return F.filter(F.transform(s, lambda x, k: F.when(
-            ~F.get(s, k - 1).eqNullSafe(x) & (x["start"] >= 0) & (
+            ~F.get(s, k - 1).eqNullSafe(x) & (x["start"] >= F.get(earliest, x["t"])) & (
                 (F.get(needed, x["t"]) == 1) | F.get(s, k + 1).eqNullSafe(x)), x)),
             lambda x: x.isNotNull())
 
     def verified(x: Column) -> Column:
         return F.forall(F.get(phrases, x["t"]), lambda p: F.slice(
-            w, x["start"] + p["at"] + 1, F.size(p["words"])) == p["words"])
+            w, x["start"] + p["at"] + 1, F.size(p["words"])) == p["words"]) \
+            & ~F.exists(F.get(mentions, x["t"]), lambda p: F.slice(
+                w, F.greatest(x["start"] + 1, F.lit(1)), F.size(p)) == p)
 
     def score(x: Column) -> Column:
         own = F.get(notice, x["t"])
@@ -144,7 +172,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     place, words counted from 0), ``base_labels`` (labels of those phrases),
     ``labels`` (also those of ``notices`` of which ``min_score`` of the words
     stand at their places), ``score`` (best such share, 0 without a find) and
-    ``notices_found`` (label, start, score and base of every find).
+    ``notices_found`` (label, start, score and base of every find; the start
+    is below 0 where the text lacks the notice's first words).
 
     Null and empty texts have no words, no labels and score 0. Repeated rows
     get equal results; an empty table gives an empty result; other columns

@@ -59,6 +59,28 @@ def test_licence_places_match_a_plain_search(spark):
 
 
 # -- quality rules
+def test_gpl_headers_and_titles_are_found(spark):
+    header = ("This program is free software{} you can redistribute it and/or modify it under the "
+              "terms of the GNU {}General Public License as published by the Free Software "
+              "Foundation{} either version {} of the License, or (at your option) any later version.")
+    passing = ("\n13. Use with the GNU Affero General Public License.\nNotwithstanding any other "
+               "provision of this License, you may combine it with a work licensed under version 3 of "
+               "the GNU Affero General Public License into a single combined work, but the special "
+               "requirements of the GNU Affero General Public License, section 13, concerning "
+               "interaction apply.")
+    instead = "\n(Some other software is covered by the GNU Lesser General Public License " \
+              "instead.)  You can apply it to your programs, too.\nuse the GNU Lesser General Public License instead of this License."
+    texts = {header.format(":", "", ",", 3): "gpl-3", header.format(";", "", ";", 2): "gpl-2",
+             header.format(":", "Lesser ", ",", 3): "lgpl",
+             header.format(":", "Affero ", ",", 3): "agpl-3",
+             "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n" + passing + instead: "gpl-3",
+             "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n" + instead: "gpl-2",
+             "GNU General Public License, version 3": "gpl-3",
+             "GNU Lesser General Public License": "lgpl"}
+    got = {r["doc_id"]: r["labels"] for r in rows_of(scan_licenses(table(spark, list(texts))))}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 
 def counts(text):
     text = text or ""
