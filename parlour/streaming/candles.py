@@ -1,12 +1,10 @@
 """Memorial candle counters as a stream.
 
-Candle events arrive in order of ``received_at``; a redelivered event
-(same event_id) arrives at most ten minutes after its first copy. The
-stream drops redeliveries with ``dropDuplicatesWithinWatermark`` on
-event_id over a ten-minute watermark on arrival time, so the dedup state
-holds only the last ten minutes of ids, and keeps a running count per
-memorial (state: one number per memorial). Candles lit long before they
-arrive still count: the watermark is on arrival, not on lighting time.
+A redelivered event (same memorial_id and event_id) may arrive at any time
+after its first copy and counts once. The stream therefore keeps every pair
+it has seen, in the session's state store (RocksDB with the session defaults),
+and a running count per memorial. It has no watermark, so no event is too late
+to count and the order of arrival does not matter.
 
 Each micro-batch writes the counts it changed into a folder named by its
 batch id (overwrite, so a replayed batch replaces itself); the current
@@ -25,8 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 from parlour.sources.schemas import SCHEMAS
 from parlour.streaming.state import start_with_partitions
 
-REDELIVERY_WINDOW = "10 minutes"
-
 
 def candle_totals_stream(spark: SparkSession, source_dir: str, sink_dir: str,
                          checkpoint_dir: str, max_files_per_batch: int | None = None,
@@ -36,12 +32,7 @@ def candle_totals_stream(spark: SparkSession, source_dir: str, sink_dir: str,
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     events = reader.parquet(source_dir)
-    # Watermarks need a zoned timestamp: the wall clock is read in the
-    # session's zone, which moves every arrival alike (a UTC session keeps
-    # it exact across daylight-saving changes too).
-    arrivals = events.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    distinct = arrivals.withWatermark("_arrival", REDELIVERY_WINDOW) \
-        .dropDuplicatesWithinWatermark(["event_id"])
+    distinct = events.dropDuplicates(["memorial_id", "event_id"])
     counts = distinct.groupBy("memorial_id").agg(F.count(F.lit(1)).alias("lit"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -72,6 +72,28 @@ def test_candle_stream_equals_batch(spark, mid_dir):
          R.candle_totals(t["memorials"], t["candle_events"]))
 
 
+def test_candles_count_once_however_late_they_come(spark, mid_dir):
+    """Made-up events: one redelivered days later, one that arrives out of
+    order, and an id that names two memorials."""
+    t = Tables(spark, mid_dir)
+    run = tempfile.mkdtemp(prefix="stream-")
+    src, sink, ckpt = (os.path.join(run, p) for p in ("src", "sink", "ckpt"))
+    one = t["candle_events"].limit(1)
+
+    def event(key, memorial, day):
+        at = F.lit(f"2022-03-{day} 10:00:00").cast("timestamp_ntz")
+        return one.withColumns({"event_id": F.lit(key).cast(one.schema["event_id"].dataType),
+                                "memorial_id": F.lit(memorial).cast("bigint"), "received_at": at})
+
+    parts = [event(1, 1, 10), event(2, 1, 20), event(1, 1, 19), event(3, 1, 11), event(1, 2, 21),
+             event(2, 1, 29)]
+    drain_twice(lambda: candles.candle_totals_stream(spark, src, sink, ckpt, 1,
+                                                     state_partitions=2), {src: parts})
+    memorials = t["memorials"].filter("id IN (1, 2)").withColumn("candles", F.lit(0))
+    assert {tuple(r) for r in candles.current_counters(spark, sink, memorials).collect()} \
+        == {(1, 3), (2, 1)}
+
+
 def test_stock_stream_equals_batch(spark, mid_dir):
     t = Tables(spark, mid_dir)
     run = tempfile.mkdtemp(prefix="stream-")
