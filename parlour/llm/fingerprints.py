@@ -7,10 +7,14 @@ same paragraphs have the same sum. The vector has two parts:
 
 * words 0 to 4: the number of paragraphs and four 32-bit hashes of the whole
   paragraph, summed modulo 2**32, which decide equality;
-* words 5 to 26: the number of eight-word runs and 63 one-bit hashes of each
-  run, three counters of 21 bits to a word. The difference of two such
-  counters is a random walk over the runs that only one text has, so its mean
-  square estimates their number, and with it how alike the texts are.
+* words 5 to 26: the number of runs and 63 one-bit hashes of each run, three
+  counters of 21 bits to a word. The difference of two such counters is a
+  random walk over the runs that only one text has, so its mean square
+  estimates their number, and with it how alike the texts are.
+
+Runs cover the whole text and are eight words long on average. A run begins
+where the hash of two neighbouring words says so, so an edit changes the runs
+that it touches and no others.
 """
 
 from __future__ import annotations
@@ -32,9 +36,11 @@ def paragraph_vector(text: Column) -> Column:
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
     def runs(p: Column) -> Column:
-        return let(F.split(p, " ", -1), lambda w: F.transform(
-            F.sequence(F.lit(1), F.size(w), F.lit(RUN)),
-            lambda i: F.xxhash64(F.slice(w, i, RUN), i)))
+        return let(F.split(p, " ", -1), lambda w: let(
+            F.filter(F.sequence(F.lit(1), F.size(w)), lambda i: (i == 1) | (F.pmod(
+                F.xxhash64(F.get(w, i - 2), F.get(w, i - 1)), F.lit(RUN)) == 0)),
+            lambda starts: F.transform(starts, lambda i, k: F.xxhash64(F.slice(
+                w, i, F.coalesce(F.get(starts, k + 1), F.size(w) + 1) - i)))))
 
     def halves(hashes: Column) -> list[Column]:
         return [total(hashes, lambda h: h.bitwiseAND(F.lit(LOW))).bitwiseAND(F.lit(LOW)),

@@ -4,13 +4,14 @@ Python versions over small rows."""
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from parlour.llm.fingerprints import combine, fingerprint_edits, paragraph_vector
+from parlour.llm.fingerprints import combine, fingerprint_edits, likeness, paragraph_vector
 from parlour.llm.license_scan import PHRASES, scan_licenses
 from parlour.llm.mixing import mix_sources
 from parlour.llm.quality_rules import quality_rules
@@ -58,7 +59,6 @@ def test_licence_places_match_a_plain_search(spark):
     assert got[len(texts) - 1]["labels"] == "gpl-3"
 
 
-# -- quality rules
 def test_gpl_headers_and_titles_are_found(spark):
     header = ("This program is free software{} you can redistribute it and/or modify it under the "
               "terms of the GNU {}General Public License as published by the Free Software "
@@ -81,6 +81,7 @@ def test_gpl_headers_and_titles_are_found(spark):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+# -- quality rules
 
 def counts(text):
     text = text or ""
@@ -121,6 +122,15 @@ def test_frequent_lines_are_removed_and_depleted_documents_rejected(spark):
     assert other[30]["kept"]  # no host has the line often enough
 
 
+def test_the_limit_on_lines_does_not_rise_with_the_host(spark):
+    body = "every page has its own eleven words number {} and then some"
+    notice = "accept all cookies to go on reading this page of our site today"
+    texts = [notice + "\nshort end"] * 21 + [body.format(i) for i in range(400)]
+    got = {r["doc_id"]: r for r in rows_of(quality_rules(table(spark, texts), min_docs=20))}
+    assert not any(got[i]["kept"] for i in range(21))
+    assert all(got[i]["kept"] for i in range(21, 421))
+
+
 # -- fingerprints
 
 def test_edits_match_and_equal_texts_have_equal_fingerprints(spark):
@@ -143,15 +153,6 @@ def test_edits_match_and_equal_texts_have_equal_fingerprints(spark):
         prints[t or ""].add(got[i]["fingerprint"])
     assert all(len(p) == 1 for p in prints.values())
     assert len({next(iter(p)) for p in prints.values()}) == len(prints)
-def test_the_limit_on_lines_does_not_rise_with_the_host(spark):
-    body = "every page has its own eleven words number {} and then some"
-    notice = "accept all cookies to go on reading this page of our site today"
-    texts = [notice + "\nshort end"] * 21 + [body.format(i) for i in range(400)]
-    got = {r["doc_id"]: r for r in rows_of(quality_rules(table(spark, texts), min_docs=20))}
-    assert not any(got[i]["kept"] for i in range(21))
-    assert all(got[i]["kept"] for i in range(21, 421))
-
-
 
 
 def test_ranges_of_ids_are_joined_end_to_end(spark):
@@ -167,6 +168,18 @@ def test_ranges_of_ids_are_joined_end_to_end(spark):
         assert by_id[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_an_inserted_word_leaves_texts_alike(spark):
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(5000)}" for _ in range(600)]
+    texts = [" ".join(words), " ".join(["new", *words]), " ".join([*words[:90], "new", *words[90:]]),
+             " ".join(rng.sample(words, 600))]
+    vectors = table(spark, texts).select("doc_id", paragraph_vector(F.col("text")).alias("v"))
+    first = vectors.filter("doc_id = 0").select(F.col("v").alias("first"))
+    near = {r["doc_id"]: r["near"] for r in rows_of(vectors.crossJoin(first).select(
+        "doc_id", likeness(F.col("v"), F.col("first")).alias("near")))}
+    assert near[0] == 1 and near[1] > 0.9 and near[2] > 0.9 and near[3] < 0.5
+
+
 def test_vectors_add_up(spark):
     a, b = "first part\nsecond part", "third part"
     df = spark.createDataFrame([(a, b, b + "\n" + a)], "a string, b string, both string")
