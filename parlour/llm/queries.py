@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlour.llm import language_id, quality_classifier
+from parlour.llm.exact_copies import exact_copies
 from parlour.llm.fingerprints import fingerprint_edits
 from parlour.llm.license_scan import scan_licenses
 from parlour.llm.lm_scoring import score_texts
@@ -15,6 +16,7 @@ from parlour.llm.packing import pack_documents
 from parlour.llm.quality_rules import quality_rules
 from parlour.llm.subwords import tokenizer_path
 from parlour.llm.token_counts import count_tokens
+from parlour.llm.whitening import whitened_components
 from parlour.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -91,3 +93,13 @@ def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     held_out = remainder("doc_id", 7) == 2
     return score_texts(docs, docs.filter(~held_out), tokenizer_path(VOCABULARY),
                        ["doc_id", held_out.alias("held_out")])
+
+
+def copied_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the one that stays of its equals."""
+    return exact_copies(documents(spark, tables))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitened_components(spark.read.parquet(f"{tables}/embeddings.parquet"))
