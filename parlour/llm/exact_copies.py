@@ -90,13 +90,26 @@ def fingerprints(docs: DataFrame, text: str, doc_id: str, modulus: int = MODULUS
                            (F.shiftleft(total[2], 31) + total[3]).alias("high"))
 
 
-def differing(docs: DataFrame, prints: DataFrame, shared: DataFrame, text: str,
-              doc_id: str) -> DataFrame:
-    """Those of the ``shared`` fingerprints whose texts are not all equal."""
-    members = prints.join(shared, FINGERPRINT, "left_semi").select("row", *FINGERPRINT).distinct()
+def grouped(prints: DataFrame, key: list[str]) -> DataFrame:
+    """``prints`` with the size of each row's group by ``key`` (``n``), its
+    smallest id (``keep_id``) and the number of the row that has it
+    (``keeper``); nulls where a row is alone. Groups are joined under several
+    salts, so a large one is spread over tasks."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))
+    groups = prints.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), first.alias("first")) \
+        .filter("n > 1").select(*key, "n", F.col("first.doc_id").alias("keep_id"),
+                                F.col("first.number").alias("keeper"),
+                                F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return prints.withColumn("salt", (F.col("number") % SALTS).cast("int")) \
+        .join(groups, [*key, "salt"], "left").drop("salt")
+
+
+def differing(docs: DataFrame, members: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """The fingerprints of ``members`` whose texts are not all equal."""
+    rows = members.select("row", *FINGERPRINT).distinct()
     bodies = docs.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("body")) \
         .select(F.xxhash64("doc_id", "body").alias("row"), "body")
-    chunks = bodies.join(members, "row").select(*FINGERPRINT, F.explode(_chunks(F.col("body"))).alias("c"))
+    chunks = bodies.join(rows, "row").select(*FINGERPRINT, F.explode(_chunks(F.col("body"))).alias("c"))
     return chunks.groupBy(*FINGERPRINT, "c.no") \
         .agg(F.min("c.chunk").alias("least"), F.max("c.chunk").alias("most")) \
         .filter("least <> most").select(*FINGERPRINT).distinct()
@@ -116,22 +129,15 @@ def exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     result; other columns are ignored.
     """
     prints = stored(fingerprints(docs, text, doc_id, modulus), "text-fingerprints")
-    shared = prints.groupBy(*FINGERPRINT).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    apart = stored(differing(docs, prints, shared, text, doc_id), "differing-texts")
-    key = [*FINGERPRINT, "digest"]
-    if apart.isEmpty():
-        named = prints.withColumn("digest", F.lit(""))
-    else:  # different texts with one fingerprint are told apart by their digests
-        named = prints.join(apart.withColumn("differs", F.lit(True)), FINGERPRINT, "left") \
-            .withColumn("digest", F.when(F.col("differs"), F.col("text_sha256")).otherwise(""))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))
-    groups = named.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), first.alias("first")) \
-        .filter("n > 1").select(*key, "n", F.col("first.doc_id").alias("keep_id"),
-                                F.col("first.number").alias("keeper"),
-                                F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    found = stored(grouped(prints, FINGERPRINT), "text-groups")
+    apart = stored(differing(docs, found.filter("n > 1"), text, doc_id), "differing-texts")
+    if not apart.isEmpty():  # different texts with one fingerprint: their digests decide
+        digest = F.when(F.col("differs"), F.col("text_sha256")).otherwise("")
+        found = grouped(
+            prints.join(apart.withColumn("differs", F.lit(True)), FINGERPRINT, "left")
+            .withColumn("digest", digest), [*FINGERPRINT, "digest"])
     alone = F.col("n").isNull()
-    return named.withColumn("salt", (F.col("number") % SALTS).cast("int")) \
-        .join(groups, [*key, "salt"], "left").select(
-            "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-            F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-            (alone | (F.col("keeper") == F.col("number"))).alias("kept"), "text_sha256")
+    return found.select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
+        (alone | (F.col("keeper") == F.col("number"))).alias("kept"), "text_sha256")
