@@ -1,12 +1,12 @@
 """A small causal self-attention model over subword ids.
 
-Ids are grouped into classes: the most frequent ids alone, the others by
-frequency and by whether they end a word. Attention over the classes before a
-position predicts the next class; the id within its class follows corpus
-counts. The two factors make a proper distribution over ids at the cost of a
-few dozen outputs.
+Attention over the classes of ids before a position predicts the class of the
+next one, starting from how often each class comes next in counted words that
+begin alike (``spelling``). Which id of its class it is, and whether the word
+ends, follows from these words too. The factors make a proper
+distribution over texts at the cost of a few dozen outputs.
 
-A text is read in windows of 16 ids. The first four of a window are context
+A text is read in windows of 48 ids. The first twelve of a window are context
 that the window before has scored, so windows overlap and each id is scored
 once.
 """
@@ -17,133 +17,162 @@ import numpy as np
 
 from parlour.llm.optimizer import Adam
 
-WINDOW = 16
-CONTEXT = 4
+WINDOW = 48
+CONTEXT = 12
 STEP = WINDOW - CONTEXT
-ALONE = 64
-BANDS = 8
+FREQUENT = 1024  # ids with counts of their own; the others share one place
+CLASSES = 64
+
+
+def _clusters(pairs: np.ndarray, ending: np.ndarray, mass: np.ndarray, most: int,
+              seed: int = 1) -> np.ndarray:
+    """Group ids that stand beside the same ids and end words alike: nearest
+    centres among the leading directions of their association."""
+    if len(pairs) <= most:
+        return np.arange(len(pairs))
+    both = pairs + pairs.T
+    own = both.sum(axis=1) + 1
+    tie = np.maximum(0, np.log((both + 0.1) * own.sum() / np.outer(own, own)))
+    values, vectors = np.linalg.eigh(tie)
+    at = vectors[:, -16:] * np.sqrt(np.abs(values[-16:]))
+    at /= np.linalg.norm(at, axis=1, keepdims=True) + 1e-9
+    at = np.hstack([at, ending[:, None]])
+    rng = np.random.default_rng(seed)
+    centres = at[rng.choice(len(at), most, replace=False, p=mass / mass.sum())]
+    for _ in range(30):
+        near = ((at ** 2).sum(1)[:, None] - 2 * at @ centres.T + (centres ** 2).sum(1)).argmin(1)
+        for c in np.unique(near):
+            centres[c] = np.average(at[near == c], axis=0, weights=mass[near == c])
+    return near
 
 
 class Vocabulary:
-    """Classes of ids and the log10 share of each id in its class."""
-
-    def __init__(self, counts: np.ndarray, endings: np.ndarray):
-        """``counts`` of every id (the last one ends a text), and how many
-        of them ended a word."""
-        order = np.argsort(-counts, kind="stable")
-        self.classes = np.empty(len(counts), "u1")
-        self.classes[order[:ALONE]] = np.arange(ALONE)
-        made = ALONE
-        for last in (True, False):
-            rest = order[ALONE:]
-            rest = rest[(2 * endings[rest] > counts[rest]) == last]
-            mass = np.cumsum(counts[rest] + 1.0)
-            if len(rest):
-                self.classes[rest] = made + np.minimum(BANDS - 1, BANDS * mass / (mass[-1] + 1))
-            made += BANDS
-        self.size = made  # the class number of "before the text"
-        weight = counts + 1.0
-        total = np.bincount(self.classes, weight, minlength=made)
-        self.share = np.log10(weight / total[self.classes])
-
-    def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of 17 classes (a window and the id after it) of all texts, and
-        each text's first row. Every text gets its end id; class ``size + 1``
-        marks places after the end."""
-        length = np.array([len(t) + 1 for t in texts])
+    """Places of ids among the frequent ones, their classes, and how likely
+    each follows another in a word."""
+
+    def __init__(self, seen: np.ndarray, place: np.ndarray, inside: np.ndarray,
+                 starts: np.ndarray, ends: np.ndarray):
+        """``seen``: count of every id (the last one ends a text). ``place``:
+        that of each id among the frequent ones, or the last. ``inside``: how
+        often one place follows another in words, ``starts`` and ``ends``: how
+        often each starts and ends one."""
+        self.place, self.start = place, len(inside)
+        mass = np.maximum(np.bincount(place, seen + 1, len(inside)), 1e-9)
+        pairs = np.vstack([inside, starts])
+        # Few pairs were seen after a rare id, so it leans on all counts more.
+        lean = np.minimum(pairs.sum(axis=1) * 0.05, 20)[:, None] + 1
+        follow = (pairs + lean * mass / mass.sum()) / (pairs.sum(axis=1)[:, None] + lean)
+        self.classes = _clusters(inside, ends > inside.sum(axis=1), mass, CLASSES).astype("u1")
+        self.size = int(self.classes.max()) + 1  # the class number of "before the text"
+        # Some classes may have no ids.
+        by_class = np.maximum(follow @ np.eye(self.size)[self.classes], 1e-20)
+        self.prior = np.log(by_class).astype("f4")
+        self.within = follow / by_class[:, self.classes]
+        self.share = np.where(place < len(inside) - 1, 1.0, (seen + 1) / mass[place])
+        self.ending = (ends + 1) / (ends + inside.sum(axis=1) + 2)
+
+    def read(self, ids: np.ndarray, length: np.ndarray, begun: np.ndarray):
+        """Windows over texts whose ids, ends included, stand in one array;
+        ``begun`` numbers how the word of each id has begun.
+
+        Returns rows of 49 classes (a window and the id after it), ``begun`` of
+        each scored id, and whether there is such an id.
+        Class ``size + 1`` marks places after the end."""
         rows = -(-length // STEP)
         room = rows * STEP + CONTEXT + 1
         start = np.cumsum(room) - room
         line = np.full(room.sum(), self.size + 1, "u1")
-        for at, n, ids in zip(start, length, texts):
-            line[at:at + CONTEXT + 1] = self.size
-            line[at + CONTEXT + 1:at + CONTEXT + n] = self.classes[ids]
-            line[at + CONTEXT + n] = self.classes[-1]
-        first = np.cumsum(rows) - rows
-        inside = np.arange(rows.sum()) - np.repeat(first, rows)
-        return line[(np.repeat(start, rows) + STEP * inside)[:, None] + np.arange(WINDOW + 1)], first
+        line[(start[:, None] + np.arange(CONTEXT + 1)).ravel()] = self.size
+        inside = np.arange(len(ids)) + np.repeat(start + CONTEXT + 1 - np.cumsum(length) + length, length)
+        line[inside] = self.classes[self.place[ids]]
+        prior = np.zeros(len(line), "i4")
+        prior[inside - 1] = begun
+        top = np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows)
+        top = np.repeat(start, rows) + STEP * top
+        classes = line[top[:, None] + np.arange(WINDOW + 1)]
+        return (classes, prior[top[:, None] + np.arange(CONTEXT, WINDOW)],
+                classes[:, CONTEXT + 1:] < self.size)
 
 
 class Attention:
-    """One causal attention head with a residual connection."""
+    """One causal attention head with a residual connection, on top of the
+    class log probabilities that follow from how a word has begun."""
 
-    def __init__(self, classes: int, width: int = 8, seed: int = 1):
+    def __init__(self, prior: np.ndarray, width: int = 8, seed: int = 1):
         rng = np.random.default_rng(seed)
+        classes = prior.shape[1]
 
         def normal(*shape):
             return rng.normal(0, 0.3, shape).astype("f4")
 
-        self.width = width
+        self.prior = prior
         self.weights = {"embed": normal(classes + 2, width), "place": normal(WINDOW, width),
                         "query": normal(width, width), "key": normal(width, width),
-                        "value": normal(width, width), "out": normal(width, classes),
-                        "own": normal(classes + 2, classes), "bias": np.zeros(classes, "f4")}
-        self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, "f4"), 1)[CONTEXT:]
+                        "value": normal(width, width), "out": np.zeros((width, classes), "f4")}
+        self.ones = np.ones(max(WINDOW, classes), "f4")
+        self.seen = np.tri(WINDOW, dtype="f4")[CONTEXT:]
 
-    def _forward(self, rows: np.ndarray):
+    def _forward(self, rows: np.ndarray, before: np.ndarray):
         w = self.weights
         now = rows[:, :WINDOW].astype(np.intp)
-        x = w["embed"].take(now, axis=0) + w["place"]
+        x = w["embed"].take(now, axis=0)
+        x += w["place"]
         ask = x[:, CONTEXT:]
         q, k, v = ask @ w["query"], x @ w["key"], x @ w["value"]
+        for part in (q, k):  # so that no exponential overflows
+            np.clip(part, -3, 3, out=part)
         a = q @ k.transpose(0, 2, 1)
-        a += self.mask
-        np.exp(np.clip(a, -80, 60, out=a), out=a)
-        a /= a.sum(axis=2, keepdims=True)
-        h = ask + a @ v
-        scores = h @ w["out"]
-        scores += w["own"].take(now[:, CONTEXT:], axis=0)
-        scores += w["bias"]
-        np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
-        return now, x, q, k, v, a, h, scores
-
-    def log10(self, rows: np.ndarray) -> np.ndarray:
-        """Summed log10 probability of the classes that each row scores."""
-        scores = self._forward(rows)[-1]
-        target = rows[:, CONTEXT + 1:].astype(np.intp)
-        real = target < scores.shape[2]
-        hit = np.take_along_axis(scores, np.where(real, target, 0)[:, :, None], 2)[:, :, 0]
-        return (np.log10(hit / scores.sum(axis=2)) * real).sum(axis=1)
-
-    def gradients(self, rows: np.ndarray) -> dict[str, np.ndarray]:
+        np.exp(a, out=a)
+        a *= self.seen
+        a /= (a.reshape(-1, WINDOW) @ self.ones[:WINDOW]).reshape(*a.shape[:2], 1)
+        h = a @ v
+        h += ask
+        np.clip(h, -8, 8, out=h)
+        scores = h.reshape(-1, h.shape[2]) @ w["out"]
+        scores += self.prior.take(before.ravel(), axis=0)
+        np.exp(scores, out=scores)
+        return now, x, q, k, v, a, h, scores, scores @ self.ones[:scores.shape[1]]
+
+    def log10(self, rows: np.ndarray, before: np.ndarray, real: np.ndarray) -> np.ndarray:
+        """log10 probability of each class that is scored, in order."""
+        scores, total = self._forward(rows, before)[-2:]
+        at = np.flatnonzero(real)
+        hit = scores[at, rows[:, CONTEXT + 1:].ravel()[at]]
+        return np.log10(hit / total[at])
+
+    def gradients(self, rows: np.ndarray, before: np.ndarray, real: np.ndarray) -> dict:
         """Of the mean cross-entropy of the scored classes."""
         w = self.weights
-        now, x, q, k, v, a, h, scores = self._forward(rows)
-        target = rows[:, CONTEXT + 1:].astype(np.intp)
-        real = target < scores.shape[2]
-        error = scores / scores.sum(axis=2, keepdims=True)
-        at = np.nonzero(real)
-        error[at[0], at[1], target[at]] -= 1
-        error *= (real / max(1, real.sum()))[:, :, None]
+        now, x, q, k, v, a, h, error, total = self._forward(rows, before)
+        # Summed first and divided last: tiny numbers would slow the products.
+        at = np.flatnonzero(real)
+        error *= (real.ravel() / total)[:, None].astype(error.dtype)
+        error[at, rows[:, CONTEXT + 1:].ravel()[at]] -= 1
 
         def product(left, right):
             return left.reshape(-1, left.shape[2]).T @ right.reshape(-1, right.shape[2])
 
-        def by_class(number, d):
-            onto = np.eye(len(w["embed"]), dtype=d.dtype)[number.ravel()]
-            return onto.T @ d.reshape(-1, d.shape[2])
-
-        dh = error @ w["out"].T
-        da = dh @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True))
+        dh = (error @ w["out"].T).reshape(h.shape)
+        ds = dh @ v.transpose(0, 2, 1)
+        ds *= a
+        ds -= a * (ds.reshape(-1, WINDOW) @ self.ones[:WINDOW]).reshape(*a.shape[:2], 1)
         dv, dq, dk = a.transpose(0, 2, 1) @ dh, ds @ k, ds.transpose(0, 2, 1) @ q
         dx = dk @ w["key"].T + dv @ w["value"].T
         dx[:, CONTEXT:] += dh + dq @ w["query"].T
-        return {"embed": by_class(now, dx), "place": dx.sum(axis=0),
-                "query": product(x[:, CONTEXT:], dq), "key": product(x, dk),
-                "value": product(x, dv), "out": product(h, error),
-                "own": by_class(now[:, CONTEXT:], error), "bias": error.sum(axis=(0, 1))}
-
-    def fit(self, rows: np.ndarray, steps: int, batch: int = 256, rate: float = 0.02,
-            seed: int = 1) -> Attention:
-        rng, adam = np.random.default_rng(seed), Adam(self.weights, rate)
-        for step in range(steps):
-            adam.step(self.gradients(rows[rng.integers(0, len(rows), batch)]),
-                      1 - 0.9 * step / steps)
-        return self
-
-    def read_once(self, rows: np.ndarray, adam: Adam, batch: int = 128, seed: int = 1) -> None:
-        """Learn from each row once, in mixed order, with steps of ``adam``."""
-        order = np.random.default_rng(seed).permutation(len(rows))
-        for part in np.array_split(order, -(-len(rows) // batch)):
-            adam.step(self.gradients(rows[part]))
+        embed = np.stack([np.bincount(now.ravel(), d, len(w["embed"]))
+                          for d in dx.reshape(-1, dx.shape[2]).T], axis=1).astype(dx.dtype)
+        sums = {"embed": embed, "place": dx.sum(axis=0), "query": product(x[:, CONTEXT:], dq),
+                "key": product(x, dk), "value": product(x, dv),
+                "out": h.reshape(-1, h.shape[2]).T @ error}
+        return {k: v / max(1, len(at)) for k, v in sums.items()}
+
+    def learn(self, windows: tuple, adam: Adam, passes: int = 1, batch: int = 96,
+              seed: int = 1) -> None:
+        """Learn from each window ``passes`` times, in mixed order."""
+        rows, before, real = windows
+        rng = np.random.default_rng(seed)
+        for done in range(passes):
+            order = rng.permutation(len(rows))
+            for part in np.array_split(order, -(-len(rows) // batch)):
+                adam.step(self.gradients(rows[part], before[part], real[part]), 1 - 0.9 * done / passes)
+                np.clip(self.weights["out"], -1, 1, out=self.weights["out"])
