@@ -67,7 +67,7 @@ class Vocabulary:
         # Some classes may have no ids.
         by_class = np.maximum(follow @ np.eye(self.size)[self.classes], 1e-20)
         self.prior = np.log(by_class).astype("f4")
-        self.within = follow / by_class[:, self.classes]
+        self.within = (follow / by_class[:, self.classes]).astype("f4")
         self.share = np.where(place < len(inside) - 1, 1.0, (seen + 1) / mass[place])
         self.ending = (ends + 1) / (ends + inside.sum(axis=1) + 2)
 
