@@ -109,7 +109,8 @@ _WALK = """
 req AS (SELECT DISTINCT ON (seq) * FROM transfer_requests ORDER BY seq),
 j AS (
   SELECT r.*, c.stock AS stock0, c.name AS item_name, c.id IS NOT NULL AS known,
-    CASE WHEN r.casket_id IS NULL OR r.from_branch_id IS NULL OR r.to_branch_id IS NULL
+    CASE WHEN r.actor_role IS DISTINCT FROM 'superadmin' THEN 'not_allowed'
+         WHEN r.casket_id IS NULL OR r.from_branch_id IS NULL OR r.to_branch_id IS NULL
               OR r.quantity IS NULL OR r.quantity = 0 THEN 'missing_field'
          WHEN r.quantity < 0 THEN 'bad_quantity'
          WHEN r.from_branch_id NOT IN (1, 2) OR r.to_branch_id NOT IN (1, 2) THEN 'bad_branch'

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlour.functions.plan import assign_ids, next_id, one_per_key, rank_within, small
@@ -143,6 +143,11 @@ def _chunked(known: DataFrame, hot: DataFrame, chunk_size: int) -> DataFrame:
     return cool.unionByName(moving).unionByName(fixed)
 
 
+def may_transfer() -> Column:
+    """Only head office moves stock between branches."""
+    return F.coalesce(F.col("actor_role") == "superadmin", F.lit(False))
+
+
 def transfer_admission(requests: DataFrame, caskets: DataFrame,
                        operating: Sequence[int] = (1, 2),
                        chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -161,6 +166,7 @@ def transfer_admission(requests: DataFrame, caskets: DataFrame,
     qty = F.col("quantity")
     src, dst = F.col("from_branch_id"), F.col("to_branch_id")
     rules = [
+        (~may_transfer(), "not_allowed"),
         (F.col("casket_id").isNull() | src.isNull() | dst.isNull() | qty.isNull() | (qty == 0),
          "missing_field"),
         (qty < 0, "bad_quantity"),

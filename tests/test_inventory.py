@@ -28,10 +28,10 @@ def caskets_frame(spark, rows):
 
 
 def requests_frame(spark, rows):
-    """rows: (seq, casket_id, from, to, quantity)."""
+    """rows: (seq, casket_id, from, to, quantity[, role])."""
     schema = SCHEMAS["transfer_requests"]
-    full = [(seq, TS + dt.timedelta(minutes=seq), 1, "admin1", "superadmin", None, "10.0.0.1",
-             cid, src, dst, q, None) for seq, cid, src, dst, q in rows]
+    full = [(seq, TS + dt.timedelta(minutes=seq), 1, "admin1", *(role or ["superadmin"]), None,
+             "10.0.0.1", cid, src, dst, q, None) for seq, cid, src, dst, q, *role in rows]
     return spark.createDataFrame(full, schema)
 
 
@@ -42,7 +42,9 @@ def model(requests: pd.DataFrame, caskets: pd.DataFrame):
     out = {}
     for r in requests.drop_duplicates("seq").sort_values("seq").itertuples():
         known = not pd.isna(r.casket_id) and r.casket_id in items
-        if pd.isna(r.casket_id) or pd.isna(r.from_branch_id) or pd.isna(r.to_branch_id) \
+        if r.actor_role != "superadmin":
+            reason = "not_allowed"
+        elif pd.isna(r.casket_id) or pd.isna(r.from_branch_id) or pd.isna(r.to_branch_id) \
                 or pd.isna(r.quantity) or r.quantity == 0:
             reason = "missing_field"
         elif r.quantity < 0:
@@ -78,6 +80,15 @@ def test_refused_request_takes_nothing(spark):
                    4: ("insufficient_stock", 0)}
 
 
+def test_only_head_office_moves_stock(spark):
+    caskets = caskets_frame(spark, [(1, 1, 5)])
+    requests = requests_frame(spark, [(1, 1, 1, 2, 3, "admin"), (2, 1, 1, 2, 4), (3, 1, 1, 2, 1, "staff"),
+                                      (4, None, 1, 2, 1, "staff"), (5, 1, 1, 2, 1)])
+    assert admitted(spark, requests, caskets, chunk_size=2) == {
+        1: ("not_allowed", 5), 2: (None, 1), 3: ("not_allowed", 1), 4: ("not_allowed", None),
+        5: (None, 0)}
+
+
 def test_negative_and_zero_quantities_are_refused(spark):
     caskets = caskets_frame(spark, [(1, 1, 5)])
     requests = requests_frame(spark, [(1, 1, 1, 2, -1), (2, 1, 1, 2, 0), (3, 1, 2, 1, 1),
@@ -95,7 +106,8 @@ def test_hot_item_matches_model_for_any_chunking(spark, chunk_size):
     for seq in range(1, 301):
         cid = 1 if rng.random() < 0.6 else rng.choice([2, 3, 4, 5])
         src = rng.choice([1, 1, 1, 2])
-        reqs.append((seq, cid, src, 3 - src, rng.choice([1, 1, 2, 3, 5, -1])))
+        reqs.append((seq, cid, src, 3 - src, rng.choice([1, 1, 2, 3, 5, -1]),
+                     rng.choice(["superadmin"] * 6 + ["admin", "staff", "Superadmin"])))
     reqs += reqs[:10]  # redelivered copies
     caskets = caskets_frame(spark, items)
     requests = requests_frame(spark, reqs)

@@ -32,7 +32,7 @@ def one_at_a_time(t):
         for _, r in sorted(moves.items()):
             k, n, ends = r["casket_id"], r["quantity"], (r["from_branch_id"], r["to_branch_id"])
             if (r["ts"] < SECOND_NIGHT) == night and stock.get(k) is not None and n and n > 0 \
-                    and set(ends) == {1, 2} and branch[k] == ends[0] and n <= stock[k]:
+                    and r["actor_role"] == "superadmin" and set(ends) == {1, 2} and branch[k] == ends[0] and n <= stock[k]:
                 stock[k] -= n
                 state[k] = status(stock[k] - n)
     lit = {(r["memorial_id"], r["event_id"]) for r in t["candle_events"].collect()}

@@ -4,8 +4,10 @@ from its checkpoint, equals its batch twin."""
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from parlour.operators import intake as I
@@ -111,6 +113,27 @@ def test_stock_stream_equals_batch(spark, mid_dir):
     same(streamed, batch)
 
 
+@pytest.mark.parametrize("lateness", [60, 10_000])
+def test_stock_does_not_depend_on_the_cut(lateness):
+    """Made-up movements that arrive up to an hour late, in batches of any size."""
+    rng = random.Random(lateness)
+    for _ in range(200):
+        moves = []
+        for seq in range(rng.randint(1, 40)):
+            at = rng.randrange(600)
+            moves.append((at, 0, 0, 0, 1) if rng.random() < 0.5
+                         else (at, 1, at * 60 + rng.randrange(60), seq, rng.randint(1, 5)))
+        stored = (rng.choice([None, 0, 6, 25]), "limited", 0, 0)
+        expected = stock.fold(sorted(moves), stored)
+        moves.sort(key=lambda m: m[0] + rng.randrange(60))
+        state = (stored, -1, 0, [])
+        while moves:
+            n = rng.randint(1, 12)
+            state, moves = stock.advance(state, moves[:n], lateness), moves[n:]
+        level, _, late, held = state
+        assert (stock.fold(held, level), late) == (expected, 0)
+
+
 def test_refused_requests_keep_the_status_and_late_bookings_take_stock(spark, mid_dir):
     """Made-up requests: item 1 is only asked for more than it has; item 2 gets
     a booking that is older than one already applied."""
@@ -121,14 +144,16 @@ def test_refused_requests_keep_the_status_and_late_bookings_take_stock(spark, mi
         "branch_id": F.lit(1).cast("bigint"), "stock": F.lit(5), "status": F.lit("reserved")})
     asked = t["transfer_requests"].limit(1).withColumns({
         "casket_id": F.lit(1).cast("bigint"), "from_branch_id": F.lit(1).cast("bigint"),
-        "to_branch_id": F.lit(2).cast("bigint"), "quantity": F.lit(99)})
+        "to_branch_id": F.lit(2).cast("bigint"), "quantity": F.lit(99),
+        "actor_role": F.lit("superadmin")})
     accepted = intake_rules.booking_intake(t["booking_requests"]).filter(
         "reject_reason IS NULL AND r_casket_id IS NOT NULL").select("seq").limit(2)
     pair = t["booking_requests"].dropDuplicates(["seq"]).join(accepted, "seq") \
         .select(*t["booking_requests"].columns).withColumn("casket_id", F.lit("2")
                 .cast(t["booking_requests"].schema["casket_id"].dataType)).orderBy("ts").collect()
     earlier, later = (spark.createDataFrame([r], t["booking_requests"].schema) for r in pair)
-    drain_twice(lambda: stock.stock_levels_stream(spark, b, tr, items, sink, ckpt, 1),
+    drain_twice(lambda: stock.stock_levels_stream(spark, b, tr, items, sink, ckpt, 1,
+                                                  lateness_minutes=0),
                 {b: [later, earlier], tr: [asked, asked.limit(0)]})
     got = {r["casket_id"]: tuple(r)[1:] for r in stock.current_levels(spark, sink, items).collect()}
     assert got == {1: (5, "reserved", 0, 1, 0), 2: (3, "available", 2, 0, 1)}
