@@ -136,8 +136,8 @@ UPDATE_SPECS: dict[str, UpdateSpec] = {
 }
 
 
-def judge_updates(changes: DataFrame, spec: UpdateSpec) -> DataFrame:
-    """Changes with ``reject_reason`` under the spec's rules."""
+def update_reason(changes: DataFrame, spec: UpdateSpec) -> Column:
+    """Why a change breaks the spec's rules, or null."""
     rules: list[tuple[Column, str]] = []
     if spec.required:
         missing = None
@@ -149,17 +149,16 @@ def judge_updates(changes: DataFrame, spec: UpdateSpec) -> DataFrame:
         rules.append((F.coalesce(~F.col(c).isin(*values), F.lit(True)), "bad_value"))
     if spec.only_ids is not None:
         rules.append((F.coalesce(~F.col("id").isin(*spec.only_ids), F.lit(True)), "not_allowed"))
-    reason = first_failure(rules) if rules else F.lit(None).cast("string")
-    return changes.withColumn("reject_reason", reason)
+    return first_failure(rules) if rules else F.lit(None).cast("string")
 
 
-def apply_updates(table: DataFrame, changes: DataFrame, spec: UpdateSpec) -> DataFrame:
-    """The table after the spec's valid changes, the last per key winning.
+def judge_updates(changes: DataFrame, spec: UpdateSpec) -> DataFrame:
+    """Changes with ``reject_reason`` under the spec's rules."""
+    return changes.withColumn("reject_reason", update_reason(changes, spec))
 
-    ``changes`` has seq, ts, the key columns and the spec's columns. Rows
-    without a change keep every value.
-    """
-    valid = judge_updates(changes, spec).filter(F.col("reject_reason").isNull())
+
+def new_values(changes: DataFrame, spec: UpdateSpec, table: DataFrame) -> list[Column]:
+    """What the spec's columns of ``table`` become, named after them."""
     values = []
     for c in spec.columns:
         v = F.col(c) if c in changes.columns else F.lit(None)
@@ -170,7 +169,17 @@ def apply_updates(table: DataFrame, changes: DataFrame, spec: UpdateSpec) -> Dat
         if c in spec.defaults:
             v = F.coalesce(empty_to_null(v), F.lit(spec.defaults[c]))
         values.append(v.cast(table.schema[c].dataType).alias(c))
-    payload = [*values, F.col("ts").alias("_ts")]
+    return values
+
+
+def apply_updates(table: DataFrame, changes: DataFrame, spec: UpdateSpec) -> DataFrame:
+    """The table after the spec's valid changes, the last per key winning.
+
+    ``changes`` has seq, ts, the key columns and the spec's columns. Rows
+    without a change keep every value.
+    """
+    valid = judge_updates(changes, spec).filter(F.col("reject_reason").isNull())
+    payload = [*new_values(valid, spec, table), F.col("ts").alias("_ts")]
     last = valid.groupBy(*spec.keys).agg(F.max_by(F.struct(*payload), "seq").alias("_new"))
     joined = table.join(last, list(spec.keys), "left")
     matched = F.col("_new").isNotNull()
@@ -185,13 +194,6 @@ def apply_updates(table: DataFrame, changes: DataFrame, spec: UpdateSpec) -> Dat
     return joined.select(*out)
 
 
-def changed_keys(changes: DataFrame, spec: UpdateSpec, name: str) -> DataFrame:
-    """(spec, table_name, row_id) for every row a spec's valid changes touch."""
-    valid = judge_updates(changes, spec).filter(F.col("reject_reason").isNull())
-    return valid.select(F.lit(name).alias("spec"), F.lit(spec.table).alias("table_name"),
-                        F.col("id").alias("row_id")).distinct()
-
-
 # ---- deletes -------------------------------------------------------------------------------
 
 def cascade_delete(t: Tables, table: str, keys: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:

@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlour.functions.plan import assign_ids, next_id
+from parlour.functions.plan import assign_ids, next_id, one_per_key
 from parlour.operators import audit as A
 from parlour.operators import changes as C
+from parlour.operators import edits as E
 from parlour.operators import intake as I
 from parlour.operators import inventory as V
 from parlour.operators import listings as L
@@ -336,50 +337,36 @@ def run_inclusion_replacement(spark: SparkSession, tables_dir: str,
     return result
 
 
-def run_apply_updates(spark: SparkSession, tables_dir: str,
-                      change_sets: dict[str, DataFrame]) -> DataFrame:
-    """Apply change sets keyed by spec name (see ``changes.UPDATE_SPECS``);
-    all changed tables in one snapshot. Returns the touched rows."""
+def apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all edits in the request log; write every edited table and the
+    audit rows as one snapshot. Returns each request with its verdict."""
     t = Tables(spark, tables_dir)
     snap = Snapshot(spark, tables_dir)
-    current: dict[str, DataFrame] = {}
-    touched = None
-    audits = []
-    for name, changes in change_sets.items():
-        spec = C.UPDATE_SPECS[name]
-        table = current.get(spec.table, t[spec.table])
-        if name == "client_profile":
-            # An email that another client holds cannot be taken.
-            held = L.email_conflicts(changes.withColumn("client_id", F.col("id")), table)
-            changes = changes.join(held.filter("conflict").select("seq"), "seq", "left_anti")
-        current[spec.table] = C.apply_updates(table, changes, spec)
-        keys = C.changed_keys(changes, spec, name)
-        touched = keys if touched is None else touched.unionByName(keys)
-        valid = C.judge_updates(changes, spec).filter(F.col("reject_reason").isNull()) \
-            .select("seq", "id", "ts", *[c for c in ("image_url",) if c in changes.columns],
-                    *_actor(changes))
-        if name == "item_edit":
-            audits.append(A.audit_rows(valid, "CASKET_EDIT"))
-        elif name == "item_image":
-            cleared = F.col("image_url").isNull() | (F.col("image_url") == "")
-            audits.append(A.audit_rows(valid.filter(~cleared), "CASKET_PHOTO"))
-            audits.append(A.audit_rows(valid.filter(cleared), "CASKET_PHOTO_REMOVE"))
-        elif name == "branch_contact":
-            audits.append(A.audit_rows(valid, "BRANCH_UPDATE"))
-    for name, frame in current.items():
-        snap.replace(name, frame)
-    result = snap.output("updates_applied", touched)
-    if audits:
-        rows = audits[0]
-        for more in audits[1:]:
-            rows = rows.unionByName(more)
-        # Several specs may share a seq; number the audit rows by (seq, action).
-        position = F.array_position(F.array(*[F.lit(a) for a in A.AUDIT_ACTIONS]), F.col("action"))
-        rows = rows.withColumn("_order", F.col("seq") * F.lit(len(A.AUDIT_ACTIONS)) + position)
-        snap.append("audit_log", assign_ids(rows.drop("seq").withColumnRenamed("_order", "seq"),
-                                            "seq", next_id(t["audit_log"])))
+    judged = snap.output("judged_edits", E.judge_edits(t))
+    for name in E.EDITED_TABLES:
+        snap.replace(name, E.edited_table(t[name], name, judged))
+    snap.append("audit_log", assign_audit_ids(E.edit_audit(judged), t["audit_log"]))
     snap.commit()
-    return result
+    return judged.select("seq", "kind", "table_name", "row_id", "reject_reason")
+
+
+def change_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append an audit row for every accepted edit of an item, its image, its
+    inclusion list or a branch's contacts, and for every deleted staff account."""
+    t = Tables(spark, tables_dir)
+    snap = Snapshot(spark, tables_dir)
+    log = one_per_key(t["change_requests"], "seq")
+    lists = log.filter(F.col("kind") == "inclusion_list")
+    done = C.replace_inclusions(t, lists)[0].filter(F.col("reject_reason").isNull())
+    lists = lists.join(done.select("seq"), "seq", "left_semi").withColumn("id", F.col("casket_id"))
+    deletions = log.filter(F.col("kind") == "staff_deletion").withColumn("target_id", F.col("staff_id"))
+    rows = E.edit_audit(E.judge_edits(t)) \
+        .unionByName(A.audit_rows(lists, "CASKET_INCLUSIONS_UPDATE")) \
+        .unionByName(C.delete_staff(t, deletions)[1]["audit_events"])
+    written = snap.output("audit_events", rows)
+    snap.append("audit_log", assign_audit_ids(written, t["audit_log"]))
+    snap.commit()
+    return written
 
 
 def _actor(changes: DataFrame) -> list:

@@ -102,10 +102,17 @@ DERIVED_SCHEMAS: dict[str, T.StructType] = {
         ("id", ID), ("branch_id", ID), ("reservation_id", ID), ("full_name", STR),
         ("date_of_birth", T.DateType()), ("date_of_death", T.DateType()),
         ("cause_of_death", STR), ("address", STR), ("notes", STR), ("created_at", TS)),
-    # The columns that lookups and deletions need.
+    # The columns that lookups, deletions and edits need.
     "change_requests": _struct(
         ("seq", ID), ("ts", TS), ("kind", STR), ("casket_id", ID), ("memorial_id", ID),
-        ("reservation_id", ID), ("actor_role", STR), ("actor_branch_id", ID)),
+        ("reservation_id", ID), ("staff_id", ID), ("client_id", ID), ("photo_id", ID),
+        ("target_branch_id", ID), ("actor_id", ID), ("actor_name", STR), ("actor_role", STR),
+        ("actor_branch_id", ID), ("ip", STR), ("fname", STR), ("lname", STR), ("email", STR),
+        ("phone", STR), ("address", STR), ("role", STR), ("branch_id", ID), ("status", STR),
+        ("payment_status", STR), ("notes", STR), ("name", STR), ("category", STR),
+        ("material", STR), ("price", MONEY), ("stock", INT), ("description", STR),
+        ("features", STR), ("image_url", STR), ("manager_name", STR), ("caption", STR),
+        ("inclusions", T.ArrayType(_struct(("item_name", STR), ("quantity", INT), ("unit", STR))))),
 }
 
 BUSINESS_TABLES = [
