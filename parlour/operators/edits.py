@@ -146,7 +146,7 @@ def edited_table(table: DataFrame, name: str, judged: DataFrame) -> DataFrame:
 def edit_audit(judged: DataFrame) -> DataFrame:
     """Audit rows of accepted edits of items, their images and branch contacts."""
     done = judged.filter(F.col("reject_reason").isNull()).withColumn("id", F.col("row_id"))
-    cleared = F.coalesce(F.col("image_url") == "", F.lit(True))
+    cleared = F.col("image_url").isNull()
     image = done.filter(F.col("kind") == "item_image")
     return audit_rows(done.filter(F.col("kind") == "item_edit"), "CASKET_EDIT") \
         .unionByName(audit_rows(image.filter(~cleared), "CASKET_PHOTO")) \

@@ -359,7 +359,9 @@ def change_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     lists = log.filter(F.col("kind") == "inclusion_list")
     done = C.replace_inclusions(t, lists)[0].filter(F.col("reject_reason").isNull())
     lists = lists.join(done.select("seq"), "seq", "left_semi").withColumn("id", F.col("casket_id"))
-    deletions = log.filter(F.col("kind") == "staff_deletion").withColumn("target_id", F.col("staff_id"))
+    # Only head office deletes accounts.
+    deletions = log.filter((F.col("kind") == "staff_deletion") & (F.col("actor_role") == "superadmin")) \
+        .withColumn("target_id", F.col("staff_id"))
     rows = E.edit_audit(E.judge_edits(t)) \
         .unionByName(A.audit_rows(lists, "CASKET_INCLUSIONS_UPDATE")) \
         .unionByName(C.delete_staff(t, deletions)[1]["audit_events"])
