@@ -23,7 +23,6 @@ from parlour.llm.subwords import ship_package
 
 WINDOW = 96
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _KEEP = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32
               for c in range(256))
 
@@ -135,7 +134,7 @@ class GatedNetwork:
 
     def predict(self, texts: list[str | None], block: int = 2048) -> tuple[list[str], np.ndarray]:
         """Language and probability of each whole text."""
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         names, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         if not known:
             return names, score

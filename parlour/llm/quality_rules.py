@@ -86,13 +86,19 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
     rows = rows.withColumn("_row", F.xxhash64("doc_id", "_host", "_text"))
 
     # One entry for each different line of a document, with the words it
-    # holds there; nothing but hashes and counts is shuffled.
-    placed = rows.select("_host", "_row", F.explode(F.transform(
+    # holds there; nothing but hashes and counts is shuffled. Equal rows share
+    # an entry, and the first of a row's equal lines tells how many they are.
+    placed = let(F.sort_array(F.transform(
         _lines(F.col("_text")),
-        lambda x: F.struct(_line_key(x).alias("line"), F.size(words(x)).alias("n")))).alias("x"))
-    lines = placed.select("_host", "_row", "x.line", "x.n")
-    held = lines.groupBy("_host", "_row", "line").agg(F.sum("n").alias("n"))
-    frequent = held.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("docs")) \
+        lambda x: F.struct(_line_key(x).alias("line"), F.size(words(x)).alias("n")))),
+        lambda s: F.transform(s, lambda x, k: F.struct(
+            x["line"].alias("line"), x["n"].alias("n"),
+            (~F.get(s, k - 1)["line"].eqNullSafe(x["line"])).cast("int").alias("first"))))
+    lines = rows.select("_host", "_row", F.explode(placed).alias("x")) \
+        .select("_host", "_row", "x.line", "x.n", "x.first")
+    held = lines.groupBy("_host", "_row", "line").agg(
+        (F.sum("n") / F.sum("first")).cast("long").alias("n"), F.sum("first").alias("rows"))
+    frequent = held.groupBy("_host", "line").agg(F.sum("rows").alias("docs")) \
         .filter(F.col("docs") > min_docs) \
         .select(F.col("_host").alias("f_host"), F.col("line").alias("f_line"),
                 F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("f_salt"))

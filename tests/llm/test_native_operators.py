@@ -122,6 +122,23 @@ def test_frequent_lines_are_removed_and_depleted_documents_rejected(spark):
     assert other[30]["kept"]  # no host has the line often enough
 
 
+def test_removed_lines_match_a_plain_count_with_repeated_rows(spark):
+    rng = random.Random(9)
+    notice = [f"notice {i} stands in many documents of this host" for i in range(4)]
+    texts = ["\n".join(rng.choice([*notice, f"own line {rng.random()} of this document", " "])
+                       for _ in range(rng.randint(0, 12))) for _ in range(60)]
+    ids = [*range(60), *[7] * 25]  # one row 26 times
+    texts += [texts[7]] * 25
+    lines = [[line.strip().lower() for line in t.split("\n") if line.strip()] for t in texts]
+    stands = Counter(line for found in lines for line in set(found))
+    got = {r["doc_id"]: r for r in rows_of(quality_rules(table(spark, texts, ids), min_docs=20))}
+    for i, found in zip(ids, lines):
+        n = sum(len(line.split()) for line in found)
+        gone = sum(len(line.split()) for line in found if stands[line] > 20)
+        assert got[i]["boilerplate_words"] == gone
+        assert got[i]["kept"] == (not got[i]["base_failed"] and n - gone >= 0.3 * n)
+
+
 def test_the_limit_on_lines_does_not_rise_with_the_host(spark):
     body = "every page has its own eleven words number {} and then some"
     notice = "accept all cookies to go on reading this page of our site today"

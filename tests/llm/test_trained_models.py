@@ -100,3 +100,10 @@ def test_line_marginals_equal_all_labellings():
                 joint[i, j] += w
         want[a:b], want_pairs = marks / weights, want_pairs + joint / weights
     assert np.allclose(good, want) and np.allclose(pairs, want_pairs)
+
+
+def test_numbers_are_not_letters():
+    model = language_id.GatedNetwork(["de", "en"])
+    names, score = model.predict(["²", "½ 3", "①", "Ⅷ", "", None, "_", "3 ö"])
+    assert names[:7] == ["und"] * 7 and names[7] != "und"
+    assert (score[:7] == 0).all()
