@@ -17,7 +17,7 @@ from parlour.llm.quality_rules import quality_rules
 from parlour.llm.subwords import tokenizer_path
 from parlour.llm.token_counts import count_tokens
 from parlour.llm.whitening import whitened_components
-from parlour.session import new_run_dir
+from parlour.session import work_root
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -55,9 +55,9 @@ def document_rules(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Tokens of every document, through a cache under the shared work folder."""
+    """Tokens of every document, through one cache that all runs share."""
     return count_tokens(documents(spark, tables), tokenizer_path(VOCABULARY),
-                        new_run_dir(spark, "token-cache"))
+                        f"{work_root(spark)}/token-cache")
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

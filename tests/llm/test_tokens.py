@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from parlour.llm import queries
 from parlour.llm.packing import best_fit, pack_documents
 from parlour.llm.subwords import Subwords, tokenizer_path
 from parlour.llm.token_counts import count_tokens
+from parlour.session import work_root
 from tests.llm.rows import odd_texts, table
 
 VOCABULARY = tokenizer_path("word_bpe_49k.json")
@@ -85,3 +87,11 @@ def test_every_capacity_holds(by):
         assert own.sum() <= 100 and len(own) <= 3
         assert (own.astype(float) ** 2).sum() <= 5000 or len(own) == 1
         assert sorted(offset[sequence == s]) == np.cumsum([0, *own[:-1]]).tolist()
+
+
+def test_a_second_run_encodes_nothing(spark, small_dir):
+    first = queries.token_counts(spark, small_dir).collect()
+    cache = f"{work_root(spark)}/token-cache"
+    held = spark.read.parquet(cache).count()
+    assert held > 0 and sorted(queries.token_counts(spark, small_dir).collect()) == sorted(first)
+    assert spark.read.parquet(cache).count() == held
