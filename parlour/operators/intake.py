@@ -250,15 +250,6 @@ def message_intake(requests: DataFrame, staff: DataFrame,
 
 # ---- accounts --------------------------------------------------------------------------------
 
-def first_claims(candidates: DataFrame, key: Column) -> DataFrame:
-    """For rows still in contention, the smallest seq per folded key.
-
-    Aggregating per key (partial aggregation first) keeps a popular key from
-    landing whole in one task.
-    """
-    return candidates.groupBy(key.alias("_key")).agg(F.min("seq").alias("_first"))
-
-
 def client_intake(registrations: DataFrame, clients: DataFrame) -> DataFrame:
     """Client registrations in seq order; an email (folded) already held by a
     stored client or by an earlier accepted registration is refused.
