@@ -3,18 +3,21 @@
 ``read_table`` checks the file's own schema against the declared one before
 reading, so a missing or retyped column fails the load instead of turning
 into nulls or a silently widened type; extra columns in the file are not
-read. The check reads only Parquet footers.
+read. The check reads one Parquet footer; ``check_parts`` covers all files of
+a table.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parlour.sources.part_files import lacking_columns
 from parlour.sources.schemas import ALL_TABLES, DERIVED_SCHEMAS, SCHEMAS
 
 
@@ -46,6 +49,16 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def check_parts(spark: SparkSession, location: str, names: Iterable[str]) -> None:
+    """Raise SchemaMismatch if any part file of the tables lacks a declared column."""
+    found = [lacking_columns(spark, table_path(location, name), declared_schema(name))
+             .select(F.lit(name).alias("table_name"), "column_name") for name in names]
+    problems = sorted(reduce(DataFrame.unionByName, found).collect()) if found else []
+    if problems:
+        raise SchemaMismatch("missing from a part file: " + ", ".join(
+            f"{r['table_name']}.{r['column_name']}" for r in problems))
+
+
 def read_table(spark: SparkSession, location: str, name: str, check: bool = True) -> DataFrame:
     """Read one table from ``location`` with its declared schema."""
     path = table_path(location, name)
@@ -93,15 +106,15 @@ def table_load_check(spark: SparkSession, location: str,
                      names: Iterable[str] = ALL_TABLES) -> DataFrame:
     """Load every table with its declared schema and count its rows.
 
-    Fails with SchemaMismatch on a missing or mistyped column. The counts
-    are one aggregate per table, combined into one result.
+    Fails with SchemaMismatch on a mistyped column and on one that is missing
+    from any part file. The counts are one aggregate per table, combined into
+    one result.
     """
+    names = list(names)
     frames = []
     for name in names:
         df = read_table(spark, location, name)
         frames.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+    check_parts(spark, location, names)
+    return reduce(DataFrame.unionByName, frames)

@@ -117,6 +117,31 @@ def test_load_fails_on_missing_or_retyped_column(spark, tmp_path, small_dir):
         read_table(spark, str(bad), "caskets")
 
 
+def test_load_fails_if_one_part_file_lacks_a_column(spark, tmp_path, small_dir):
+    import pytest
+
+    from parlour.sources.tables import SchemaMismatch, table_load_check
+
+    rows = spark.read.parquet(f"{small_dir}/reservations.parquet").coalesce(1)
+    whole = tmp_path / "whole"
+    rows.write.parquet(str(whole / "reservations.parquet"))
+    # A column that is null throughout a file is no missing one.
+    rows.withColumns({c: F.lit(None).cast(rows.schema[c].dataType) for c in rows.columns}) \
+        .write.mode("append").parquet(str(whole / "reservations.parquet"))
+    assert table_load_check(spark, str(whole), ["reservations"]).first().row_count \
+        == 2 * rows.count()
+    for column in rows.columns:
+        folder = tmp_path / column
+        rows.write.parquet(str(folder / "reservations.parquet"))
+        # The first file's footer gives the schema, so the short file sorts last.
+        short = tmp_path / "short" / column
+        rows.drop(column).write.parquet(str(short))
+        part = next(short.glob("part-*"))
+        part.rename(folder / "reservations.parquet" / f"part-99999-{part.name[11:]}")
+        with pytest.raises(SchemaMismatch, match=column):
+            table_load_check(spark, str(folder), ["reservations"])
+
+
 def test_scope_policies(spark):
     from parlour.functions.scope import Scope
 
