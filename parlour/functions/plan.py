@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest side, by the optimizer's size estimate, that is shipped whole to
@@ -31,6 +31,12 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     return df
 
 
+def _sum_before(keys: list[str], order: str) -> Column:
+    """Sum of ``_n`` over the rows that come earlier in their group."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+
+
 def rank_within(df: DataFrame, keys: list[str], order_col: str, rank_col: str = "_pos",
                 width: int = 1 << 20) -> DataFrame:
     """Number rows 1, 2, ... within each ``keys`` group in ``order_col`` order.
@@ -39,16 +45,22 @@ def rank_within(df: DataFrame, keys: list[str], order_col: str, rank_col: str =
     into ranges of ``width`` order values: a range is numbered by a window
     partitioned on (keys, range), so no task holds more than ``width`` rows
     of one group however large the group is, and then offset by the row
-    counts of the group's earlier ranges (one row per range).
+    counts of the group's earlier ranges. These are added up in two levels,
+    within bundles of ``width`` neighbouring ranges and over the bundles, so
+    sparse order values, with a range for almost every row, meet in no task.
     """
     ranged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(width)))
-    counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy("_range") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n")) \
+        .withColumn("_bundle", F.floor(F.col("_range") / F.lit(width)))
+    bundles = counts.groupBy(*keys, "_bundle").agg(F.sum("_n").alias("_n")) \
+        .select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("_bundle").alias("_b"),
+                _sum_before(keys, "_bundle").alias("_earlier"))
+    same = [F.col(k) == F.col(f"_b_{k}") for k in keys] + [F.col("_bundle") == F.col("_b")]
+    offsets = counts.withColumn("_within", _sum_before([*keys, "_bundle"], "_range")) \
+        .join(bundles, same).select(
+            *keys, "_range", (F.col("_earlier") + F.col("_within")).alias("_before"))
     numbered = ranged.withColumn(
         "_rank", F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order_col)))
-    offsets = offsets.select(*keys, "_range", "_before")
     joined = numbered.join(small(offsets) if not keys else offsets, [*keys, "_range"])
     return joined.withColumn(rank_col, F.col("_before") + F.col("_rank")) \
         .drop("_range", "_rank", "_before")

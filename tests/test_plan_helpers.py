@@ -22,6 +22,15 @@ def test_rank_within_numbers_each_key_across_ranges(spark):
     assert got == want
 
 
+def test_sparse_order_values_are_numbered_in_bundles(spark):
+    """One far-off value, negative ones and a range for almost every row."""
+    rng = random.Random(5)
+    seqs = [rng.randrange(-10**6, 10**6) for _ in range(300)] + [1 << 40, -(1 << 40), 0]
+    df = spark.createDataFrame([(s,) for s in set(seqs)], "seq bigint")
+    got = {r.seq: r._pos for r in P.rank_within(df, [], "seq", width=16).collect()}
+    assert got == {s: pos for pos, s in enumerate(sorted(set(seqs)), start=1)}
+
+
 def test_assign_ids_continue_after_the_largest(spark):
     table = spark.createDataFrame([(7,), (41,)], "id bigint")
     new = spark.createDataFrame([(s,) for s in (900, 3, 55, 10_000, 56)], "seq bigint")
