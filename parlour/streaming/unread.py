@@ -10,6 +10,9 @@ message that arrives after a receipt covering it is born read, and a
 receipt removes exactly the messages it covers in any arrival order. The
 state of a key holds only its currently unread messages.
 
+A busy branch is spread over ``SHARDS`` keys by message id. Each gets every
+receipt of the branch; the counts are added up when they are read.
+
 ``unread_counts`` is the batch twin: ``unread_count`` over the messages
 after ``mark_read``.
 """
@@ -36,22 +39,24 @@ from parlour.streaming.state import start_with_partitions
 # package installed; ship them (and this module's helpers) by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EVENT = "reader string, branch_id bigint, at timestamp, kind string, stored string"
-COUNT = "reader string, branch_id bigint, unread bigint"
+COUNT = "reader string, branch_id bigint, shard int, unread bigint"
 STATE = "unread array<timestamp>, last_receipt timestamp"
+SHARDS = 16  # part of the state's key: a restart from a checkpoint needs the same number
 
 
 def message_events(messages: DataFrame) -> DataFrame:
     reader = F.when(F.col("sender_role") == "admin", F.lit("superadmin")) \
         .when(F.col("sender_role") == "superadmin", F.lit("admin"))
-    return messages.select(reader.alias("reader"), "branch_id",
+    shard = F.pmod(F.xxhash64("id"), F.lit(SHARDS)).cast("int")
+    return messages.select(reader.alias("reader"), "branch_id", shard.alias("shard"),
                            F.col("created_at").cast("timestamp").alias("at"),
                            F.lit("message").alias("kind"), F.col("status").alias("stored")) \
         .filter(F.col("reader").isNotNull())
 
 
 def receipt_events(receipts: DataFrame, branches: DataFrame) -> DataFrame:
-    """Receipts (side, branch_id or null for all, ts) as one event per key."""
+    """Receipts (side, branch_id or null for all, ts) as one event per key
+    and shard."""
     keys = branches.select(F.col("id").alias("_b"))
     one = receipts.filter(F.col("branch_id").isNotNull()).select(
         F.col("side").alias("reader"), "branch_id", F.col("ts").cast("timestamp").alias("at"))
@@ -63,7 +68,8 @@ def receipt_events(receipts: DataFrame, branches: DataFrame) -> DataFrame:
         F.col("side").alias("reader"), F.explode("_ids").alias("branch_id"),
         F.col("ts").cast("timestamp").alias("at"))
     return one.unionByName(spread).withColumns(
-        {"kind": F.lit("receipt"), "stored": F.lit(None).cast("string")})
+        {"kind": F.lit("receipt"), "stored": F.lit(None).cast("string"),
+         "shard": F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1)))})
 
 
 def _apply(rows: pd.DataFrame, unread: list, last_receipt):
@@ -89,7 +95,7 @@ def _stream_step(key, batches: Iterator[pd.DataFrame], state: GroupState):
     state.update(([u.to_pydatetime() for u in unread],
                   None if last_receipt is None else last_receipt.to_pydatetime()))
     yield pd.DataFrame({"reader": [key[0]], "branch_id": pd.array([key[1]], dtype="Int64"),
-                        "unread": [len(unread)]})
+                        "shard": [key[2]], "unread": [len(unread)]})
 
 
 def unread_counts_stream(spark: SparkSession, messages_dir: str, receipts_dir: str,
@@ -105,7 +111,7 @@ def unread_counts_stream(spark: SparkSession, messages_dir: str, receipts_dir: s
     receipts = spark.readStream.schema("side string, branch_id bigint, ts timestamp_ntz") \
         .parquet(receipts_dir)
     events = message_events(messages).unionByName(receipt_events(receipts, branches))
-    counts = events.groupBy("reader", "branch_id").applyInPandasWithState(
+    counts = events.groupBy("reader", "branch_id", "shard").applyInPandasWithState(
         _stream_step, COUNT, STATE, "Update", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -121,8 +127,9 @@ def unread_counts_stream(spark: SparkSession, messages_dir: str, receipts_dir: s
 
 def current_counts(spark: SparkSession, sink_dir: str, branches: DataFrame) -> DataFrame:
     """Unread per viewer as ``unread_count`` reports it, from the stream's sink."""
-    latest = spark.read.parquet(sink_dir).groupBy("reader", "branch_id").agg(
-        F.max_by("unread", "batch_id").alias("unread"))
+    latest = spark.read.parquet(sink_dir).groupBy("reader", "branch_id", "shard").agg(
+        F.max_by("unread", "batch_id").alias("unread")) \
+        .groupBy("reader", "branch_id").agg(F.sum("unread").alias("unread"))
     head = latest.filter(F.col("reader") == "superadmin").agg(
         F.coalesce(F.sum("unread"), F.lit(0)).cast("bigint").alias("unread")).select(
         F.lit("superadmin").alias("viewer"), F.lit(None).cast("bigint").alias("branch_id"),

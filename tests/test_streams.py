@@ -169,3 +169,27 @@ def test_unread_stream_equals_batch(spark, mid_dir):
                  r: [receipts.limit(0), receipts]})
     same(unread.current_counts(spark, sink, t["branches"]),
          unread.unread_counts(t["inventory_messages"], receipts, t["branches"]))
+
+
+def test_a_busy_branch_is_spread_over_shards(spark, mid_dir):
+    """Made-up messages: all to one branch, the earlier half read by a receipt
+    that comes between them or after them."""
+    t = Tables(spark, mid_dir)
+    run = tempfile.mkdtemp(prefix="stream-")
+    m, r, sink, ckpt = (os.path.join(run, p) for p in ("m", "r", "sink", "ckpt"))
+    sent = t["inventory_messages"].limit(1) \
+        .withColumn("id", F.explode(F.expr("sequence(0L, 399L)"))) \
+        .withColumns({"branch_id": F.lit(3).cast("bigint"), "sender_role": F.lit("superadmin"),
+                      "status": F.lit("unread"), "created_at": F.expr(
+                          "timestamp_ntz'2024-05-01 00:00:00' + make_dt_interval(0, 0, id)")}) \
+        .select(*t["inventory_messages"].columns)
+    receipt = spark.sql("SELECT 'admin' AS side, 3L AS branch_id, "
+                        "timestamp_ntz'2024-05-01 03:19:30' AS ts")
+    drain_twice(lambda: unread.unread_counts_stream(spark, m, r, t["branches"], sink, ckpt, 1),
+                {m: [sent.filter("id % 3 = 0"), sent.filter("id % 3 > 0")],
+                 r: [receipt, receipt.limit(0)]})
+    counts = {c["branch_id"]: c["unread"] for c in
+              unread.current_counts(spark, sink, t["branches"]).filter("viewer = 'admin'").collect()}
+    assert counts.pop(3) == 200 and not any(counts.values())
+    largest = spark.read.parquet(sink).agg(F.max("unread"), F.countDistinct("shard")).first()
+    assert largest[0] < 50 and largest[1] == unread.SHARDS
