@@ -114,19 +114,20 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source",
                 total_share: float = 1.5, most: float = 2.0, seed: int = 1) -> DataFrame:
     """Decide how often the mix takes every document; one row per input row.
 
-    Returns the input's columns with ``size`` (words of the text),
-    ``source_size``, ``target`` (both of its source, see ``source_targets``)
-    and ``copies`` (0 up to ``most``) as the struct ``mix``.
+    Returns two structs, so that no column name can clash: ``doc``, the input
+    row, and ``mix`` with ``size`` (words of the text), ``source_size``,
+    ``target`` (both of its source, see ``source_targets``) and ``copies`` (0
+    up to ``most``).
 
     Null and empty texts have size 0 and are never taken. Rows without a
     source form one source. Rows equal in id, text and source are decided
     together. Reruns agree. An empty table gives an empty result.
     """
-    own = docs.withColumn("_mix", F.struct(
-        F.col(source).alias("source"),
+    own = docs.select(
+        F.struct(*docs.columns).alias("doc"), F.col(source).alias("source"),
         F.xxhash64(F.col(doc_id), F.col(source), F.col(text)).alias("key"),
-        F.size(words(F.col(text))).cast("long").alias("size")))
-    narrow = stored(own.select("_mix.*"), "mixing")
+        F.size(words(F.col(text))).cast("long").alias("size"))
+    narrow = stored(own.select("source", "key", "size"), "mixing")
     sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights, total_share, most), "mixing")
     items = narrow.filter("size > 0").groupBy("source", "key").agg(F.sum("size").alias("size"))
@@ -137,17 +138,16 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source",
         .filter("p > 0")
     extra = pivotal_rounding(open_items, seed).select(F.col("key").alias("x_key")).distinct()
     plan = targets.select(F.col("source").alias("t_source"), "source_size", "target")
-    copies = F.when(F.col("_mix.size") == 0, 0).otherwise(
+    copies = F.when(F.col("size") == 0, 0).otherwise(
         F.floor(F.col("target") / F.col("source_size"))
         + F.when(F.col("x_key").isNotNull(), 1).otherwise(0))
-    return own.join(plan, F.col("_mix.source").eqNullSafe(F.col("t_source"))) \
-        .join(extra, F.col("_mix.key") == F.col("x_key"), "left") \
-        .select(*docs.columns, F.struct(
-            F.col("_mix.size").alias("size"), "source_size", "target",
-            copies.cast("long").alias("copies")).alias("mix"))
+    return own.join(plan, F.col("source").eqNullSafe(F.col("t_source"))) \
+        .join(extra, F.col("key") == F.col("x_key"), "left") \
+        .select("doc", F.struct("size", "source_size", "target",
+                                copies.cast("long").alias("copies")).alias("mix"))
 
 
-def copied(mixed: DataFrame, columns: list[str]) -> DataFrame:
+def copied(mixed: DataFrame) -> DataFrame:
     """The mix itself: every document as often as its ``mix.copies`` says."""
     times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix.copies")))
-    return mixed.filter("mix.copies > 0").select(*columns, times.alias("_copy")).drop("_copy")
+    return mixed.filter("mix.copies > 0").select("doc", times.alias("copy")).select("doc.*")

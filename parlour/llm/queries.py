@@ -40,7 +40,7 @@ def license_scan(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mix_sources(documents(spark, tables)).select(
-        "doc_id", "mix.size", "mix.source_size", "mix.target",
+        "doc.doc_id", "mix.size", "mix.source_size", "mix.target",
         (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
 
 

@@ -232,7 +232,7 @@ def test_sources_come_near_their_targets(spark, hot):
     sources = [None if i % 11 == 0 else ["a", "b", "é", "d", "e"][min(4, i % (5 * hot))]
                for i in range(len(texts))]
     docs = table(spark, texts, sources=sources)
-    got = rows_of(mix_sources(docs))
+    got = rows_of(mix_sources(docs).select("doc.*", "mix"))
     assert sorted(r["doc_id"] for r in got) == list(range(len(texts)))
     sizes, taken, largest = Counter(), Counter(), Counter()
     for r in got:
@@ -248,7 +248,8 @@ def test_sources_come_near_their_targets(spark, hot):
         assert r["mix"]["target"] == pytest.approx(target[r["source"]])
     for s in sizes:
         assert abs(taken[s] - target[s]) <= largest[s] + 1e-6
-    again = {r["doc_id"]: r["mix"]["copies"] for r in rows_of(mix_sources(docs.repartition(5)))}
+    again = {r["doc"]["doc_id"]: r["mix"]["copies"]
+             for r in rows_of(mix_sources(docs.repartition(5)))}
     assert again == {r["doc_id"]: r["mix"]["copies"] for r in got}
 
 
