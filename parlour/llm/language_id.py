@@ -157,13 +157,22 @@ class GatedNetwork:
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
           per_language: int = 150) -> GatedNetwork | None:
-    """Fit on at most ``per_language`` documents of each language, chosen by a
-    hash of the text; None if no row has a language and letters."""
-    order = Window.partitionBy(F.col(lang)).orderBy(F.xxhash64(F.col(text)))
-    rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")) \
+    """Fit on at most ``per_language`` different texts of each language, those
+    with the smallest hashes; None if no row has a language and letters.
+
+    The hashes are chosen first, so only the chosen texts are gathered. Their
+    limits are sent to every task: one row for each output of the model."""
+    lettered = labelled.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")) \
         .select(F.col(lang).alias("lang"), F.col(text).alias("text"),
-                F.row_number().over(order).alias("n")) \
-        .filter(F.col("n") <= per_language).toPandas().sort_values(["lang", "n"])
+                F.xxhash64(F.col(text)).alias("hash"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    last = lettered.select("lang", "hash").distinct() \
+        .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language) \
+        .groupBy(F.col("lang").alias("l_lang")).agg(F.max("hash").alias("last"))
+    rows = lettered.join(F.broadcast(last), (F.col("lang") == F.col("l_lang"))
+                         & (F.col("hash") <= F.col("last"))) \
+        .dropDuplicates(["lang", "hash"]).select("lang", "hash", "text") \
+        .toPandas().sort_values(["lang", "hash"])
     if rows.empty:
         return None
     names = sorted(rows["lang"].unique())

@@ -33,6 +33,10 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
     for i in (80, 81, 82, 85, len(got) - 1):  # null, empty, blank, symbols, digits
         assert got[i]["lang_pred"] == "und"
+    copies = table(spark, texts[:40] + texts[:1] * 500, langs=langs[:40] + langs[:1] * 500)
+    few, once = language_id.train(copies, per_language=9), language_id.train(
+        table(spark, texts[:40], langs=langs[:40]), per_language=9)
+    assert all(np.array_equal(few.weights[k], once.weights[k]) for k in once.weights)
     assert language_id.train(table(spark, [])) is None
     assert language_id.predicted_language(table(spark, []), None, ["doc_id"]).count() == 0
 
